@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor.functions import calendar as cal
 from shopfloor.operators import approx, bi, checks, downtime, kpis
 from shopfloor.operators import marts as M
 from shopfloor.operators.staging import STAGING
+from shopfloor.plans import refresh
+from shopfloor.schemas import MARTS, RAW_TABLES
+from shopfloor.sources.csv import read_csv, write_csv
 from shopfloor.sources.raw import read_raw
+from shopfloor.sources.tables import publish_views, read_table, row_counts, write_table
+from shopfloor.sources.workspace import fresh_folder
 
 # The dashboard selection used by the selection queries: four machines, the
 # first and third shifts, every product, June to November 2025.
@@ -336,3 +342,112 @@ def approx_distinct_runs_per_reason(spark, folder):
 
 def approx_oee_median_by_line(spark, folder):
     return approx.median_oee_by(Tables(spark, folder).wide_scores(), "production_line")
+
+
+# --- storage: tables, views, CSV --------------------------------------------
+#
+# These write under a fresh folder of the shared root (``spark.checkpoint.dir``)
+# and return what they read back.
+
+def _raw_frames(t: Tables) -> dict:
+    return {n: read_raw(t.spark, t.folder, n) for n in RAW_TABLES}
+
+
+def full_refresh(spark, folder):
+    """Write each raw table to layer 'raw' twice; the second write replaces the first."""
+    wh = fresh_folder(spark, "full_refresh")
+    frames = _raw_frames(Tables(spark, folder))
+    for _ in range(2):
+        for name, df in frames.items():
+            write_table(df, wh, "raw", name)
+    return row_counts({n: read_table(spark, wh, "raw", n) for n in frames})
+
+
+def staging_views(spark, folder):
+    """Publish stg_<table> views over the raw tables and describe them."""
+    t = Tables(spark, folder)
+    views = publish_views({f"stg_{n}": t[n] for n in RAW_TABLES})
+    parts = [
+        spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(v).alias("view_name"),
+            F.lit(",".join(spark.table(v).columns)).alias("columns"),
+            "row_count",
+        )
+        for v in views
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def row_counts_report(spark, folder):
+    """Row count of each raw table, repeats and rows with NULLs included."""
+    return row_counts(_raw_frames(Tables(spark, folder)))
+
+
+def csv_export_roundtrip(spark, folder):
+    """Write the run fact as CSV for BI tools and read it back with the mart schema."""
+    out = fresh_folder(spark, "csv_export") + "/fct_production"
+    write_csv(Tables(spark, folder).fct_production(), out)
+    return read_csv(spark, out, MARTS["fct_production"])
+
+
+def write_partitioned_facts(spark, folder):
+    """Write both facts partitioned by production month; count rows per partition."""
+    t = Tables(spark, folder)
+    wh = fresh_folder(spark, "partitioned_facts")
+    facts = {"fct_production": t.fct_production(), "fct_downtime": M.fct_downtime(t.events)}
+    parts = []
+    for name, df in facts.items():
+        month = cal.year_month(F.col("production_date")).alias("year_month")
+        write_table(df.select("*", month), wh, "marts", name, partition_by=["year_month"])
+        schema = T.StructType(MARTS[name].fields + [T.StructField("year_month", T.StringType())])
+        back = read_table(spark, wh, "marts", name, schema)
+        parts.append(
+            back.groupBy("year_month")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("table_name"), "year_month", "row_count")
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def _warehouse_with_marts(spark, folder, purpose):
+    wh = fresh_folder(spark, purpose)
+    counts = refresh.build_marts(spark, wh, raw=_raw_frames(Tables(spark, folder)))
+    return wh, counts
+
+
+def build_marts(spark, folder):
+    """Stage the raw tables, write the eight marts and count them."""
+    return _warehouse_with_marts(spark, folder, "build_marts")[1]
+
+
+def quality_report(spark, folder):
+    """The 24 declared tests on the written marts, kept as a table."""
+    wh, _ = _warehouse_with_marts(spark, folder, "quality_report")
+    return refresh.run_quality_report(spark, wh)
+
+
+def export_bi_csv(spark, folder):
+    """Export the eight marts as CSV; rows per exported file."""
+    wh, _ = _warehouse_with_marts(spark, folder, "export_bi_csv")
+    return refresh.export_bi_csv(spark, wh, f"{wh}/export")
+
+
+def load_bi_model(spark, folder):
+    """Read the exported marts back into the BI model and describe its tables."""
+    wh, _ = _warehouse_with_marts(spark, folder, "load_bi_model")
+    refresh.export_bi_csv(spark, wh, f"{wh}/export")
+    return refresh.describe_model(refresh.load_bi_model(spark, f"{wh}/export"))
+
+
+def quarantine_runs(spark, folder):
+    """Split incoming runs into a clean table and a quarantine with the failed rules."""
+    t = Tables(spark, folder)
+    wh = fresh_folder(spark, "quarantine_runs")
+    classified = checks.classify_runs(t.runs, t.machines, t["products"], t["operators"])
+    clean, quarantined = checks.split_runs(classified)
+    write_table(clean, wh, "raw", "production_runs_clean")
+    write_table(quarantined, wh, "raw", "production_runs_quarantine")
+    return read_table(spark, wh, "raw", "production_runs_quarantine")

@@ -553,6 +553,94 @@ RAW_ROW_COUNTS = " UNION ALL ".join(
 )
 
 
+ROW_COUNTS = RAW_ROW_COUNTS
+FULL_REFRESH = RAW_ROW_COUNTS
+
+_RAW_COLUMNS = {
+    "machines": "machine_id,machine_name,production_line,ideal_cycle_time_sec",
+    "products": "product_id,product_name,product_category",
+    "operators": "operator_id,operator_name,shift_id",
+    "shifts": "shift_id,shift_name,start_hour,end_hour",
+    "downtime_reasons": "reason_id,reason_description,reason_category",
+    "production_runs": "run_id,production_date,shift_id,machine_id,product_id,operator_id,"
+    "planned_time_min,run_time_min,total_count,good_count,scrap_count",
+    "downtime_events": "event_id,run_id,machine_id,production_date,reason_id,duration_min",
+}
+
+STAGING_VIEWS = " UNION ALL ".join(
+    f"SELECT 'stg_{t}' AS view_name, '{cols}' AS columns, count(*)::BIGINT AS row_count FROM {t}"
+    for t, cols in _RAW_COLUMNS.items()
+)
+
+CSV_EXPORT_ROUNDTRIP = FCT_PRODUCTION
+
+WRITE_PARTITIONED_FACTS = f"""
+WITH {_SCORED}
+SELECT 'fct_production' AS table_name, strftime(production_date, '%Y-%m') AS year_month,
+       count(*)::BIGINT AS row_count
+FROM fct GROUP BY 2
+UNION ALL
+SELECT 'fct_downtime', strftime(production_date, '%Y-%m'), count(*)::BIGINT
+FROM downtime_events GROUP BY 2
+"""
+
+_MART_COUNTS = f"""
+WITH {_MARTS}
+SELECT 'fct_production' AS table_name, (SELECT count(*) FROM fct)::BIGINT AS row_count
+UNION ALL SELECT 'fct_downtime', (SELECT count(*) FROM downtime_events)::BIGINT
+UNION ALL SELECT 'dim_machines', (SELECT count(*) FROM machines)::BIGINT
+UNION ALL SELECT 'dim_products', (SELECT count(*) FROM products)::BIGINT
+UNION ALL SELECT 'dim_operators', (SELECT count(*) FROM dim_operators)::BIGINT
+UNION ALL SELECT 'dim_shifts', (SELECT count(*) FROM shifts)::BIGINT
+UNION ALL SELECT 'dim_dates', (SELECT count(*) FROM dim_dates)::BIGINT
+UNION ALL SELECT 'dim_downtime_reasons', (SELECT count(*) FROM downtime_reasons)::BIGINT
+"""
+
+BUILD_MARTS = _MART_COUNTS
+EXPORT_BI_CSV = _MART_COUNTS
+
+# Columns of the BI model: each mart after its drops and renames.
+_MODEL_COLUMNS = (
+    ("dim_machines", "machines", ["machine_id", "machine_name", "production_line",
+                                  "ideal_cycle_time_sec"]),
+    ("dim_products", "products", ["product_id", "product_name", "product_category"]),
+    ("dim_operators", "dim_operators", ["operator_id", "operator_name"]),
+    ("dim_shifts", "shifts", ["shift_id", "shift_name", "start_hour", "end_hour"]),
+    ("dim_dates", "dim_dates", ["production_date", "year", "month", "day", "year_month",
+                                "month_name", "day_of_week", "is_weekend"]),
+    ("dim_downtime_reasons", "downtime_reasons", ["reason_id", "reason_description",
+                                                  "reason_category"]),
+    ("fct_production", "fct", [c for c in FCT_COLUMNS.split(", ")
+                               if c != "ideal_cycle_time_sec"]),
+    ("fct_downtime", "downtime_events", ["event_id", "run_id", "reason_id", "duration_min"]),
+)
+
+LOAD_BI_MODEL = f"WITH {_MARTS} " + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, {pos}::BIGINT AS position, "
+    f"(SELECT count(*) FROM {src})::BIGINT AS row_count"
+    for table, src, cols in _MODEL_COLUMNS
+    for pos, col in enumerate(cols, 1)
+)
+
+QUARANTINE_RUNS = """
+WITH dup AS (SELECT run_id FROM production_runs GROUP BY run_id HAVING count(*) > 1),
+r AS (
+    SELECT p.*, list_filter([
+        CASE WHEN p.run_id IN (SELECT run_id FROM dup) THEN 'duplicate_run_id' END,
+        CASE WHEN p.machine_id IS NULL THEN 'machine_missing' END,
+        CASE WHEN p.machine_id IS NOT NULL AND NOT EXISTS
+            (SELECT 1 FROM machines m WHERE m.machine_id = p.machine_id) THEN 'machine_unknown' END,
+        CASE WHEN p.product_id IS NOT NULL AND NOT EXISTS
+            (SELECT 1 FROM products x WHERE x.product_id = p.product_id) THEN 'product_unknown' END,
+        CASE WHEN p.operator_id IS NOT NULL AND NOT EXISTS
+            (SELECT 1 FROM operators o WHERE o.operator_id = p.operator_id)
+            THEN 'operator_unknown' END
+    ], x -> x IS NOT NULL) AS reasons
+    FROM production_runs p
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
 def statement(name: str) -> str | None:
     """The statement for query ``name``, or None when none is stated."""
     return globals().get(name.upper())
