@@ -19,7 +19,8 @@ from shopfloor.plans import refresh
 from shopfloor.schemas import MARTS, RAW_TABLES
 from shopfloor.sources.csv import read_csv, write_csv
 from shopfloor.sources.raw import read_raw
-from shopfloor.sources.tables import publish_views, read_table, row_counts, write_table
+from shopfloor.sources import tables as TB
+from shopfloor.sources.tables import publish_views, read_table, write_table
 from shopfloor.sources.workspace import fresh_folder
 
 # The dashboard selection used by the selection queries: four machines, the
@@ -360,7 +361,7 @@ def full_refresh(spark, folder):
     for _ in range(2):
         for name, df in frames.items():
             write_table(df, wh, "raw", name)
-    return row_counts({n: read_table(spark, wh, "raw", n) for n in frames})
+    return TB.row_counts({n: read_table(spark, wh, "raw", n) for n in frames})
 
 
 def staging_views(spark, folder):
@@ -381,9 +382,9 @@ def staging_views(spark, folder):
     return out
 
 
-def row_counts_report(spark, folder):
+def row_counts(spark, folder):
     """Row count of each raw table, repeats and rows with NULLs included."""
-    return row_counts(_raw_frames(Tables(spark, folder)))
+    return TB.row_counts(_raw_frames(Tables(spark, folder)))
 
 
 def csv_export_roundtrip(spark, folder):

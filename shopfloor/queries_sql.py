@@ -635,7 +635,7 @@ r AS (
         CASE WHEN p.operator_id IS NOT NULL AND NOT EXISTS
             (SELECT 1 FROM operators o WHERE o.operator_id = p.operator_id)
             THEN 'operator_unknown' END
-    ], x -> x IS NOT NULL) AS reasons
+    ], lambda x: x IS NOT NULL) AS reasons
     FROM production_runs p
 )
 SELECT * FROM r WHERE len(reasons) > 0
