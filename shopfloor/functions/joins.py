@@ -1,21 +1,13 @@
-"""Join helpers."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest side, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows per task. Beyond the bound the
-    frame is returned unchanged and Spark plans a shuffle join (adaptive
-    execution may still broadcast it from runtime statistics).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+"""Join strategy.
+
+Joins to dimension tables and catalogues carry no broadcast hint: Spark's
+planner broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+the real size of every shuffled side at run time, so a side is only shipped
+to every task after its size has been checked, and a large one falls back
+to a shuffle join. Dimensions grow with the data (machines, products and
+operators do), so no size is assumed here.
+
+The only explicit broadcast is of one-row frames (a global aggregate), whose
+size is bounded by construction.
+"""

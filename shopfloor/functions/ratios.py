@@ -16,9 +16,22 @@ def dbl(c: Column | str) -> Column:
     return c.cast("double")
 
 
+def round_half_away(y: Column) -> Column:
+    """Round a double to a whole number, half away from zero, exactly.
+
+    ``|y| - floor(|y|)`` is exact in binary floating point, so comparing it
+    with 0.5 decides the rounding of the value itself; this equals
+    ``round(y, 0)`` and stays in generated code, without a decimal per row.
+    """
+    a = F.abs(y)
+    f = F.floor(a).cast("double")
+    up = f + F.when(a - f >= F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.when(y < 0, F.lit(0.0) - up).otherwise(up)
+
+
 def r4(x: Column) -> Column:
     """Round to four decimals, half away from zero: round(x * 10000) / 10000."""
-    return F.round(x * F.lit(10000.0), 0) / F.lit(10000.0)
+    return round_half_away(x * F.lit(10000.0)) / F.lit(10000.0)
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -65,7 +78,7 @@ RATIOS = ("availability", "performance", "quality", "oee")
 
 def units(c: Column) -> Column:
     """A four-decimal ratio as a whole number of ten-thousandths."""
-    return F.round(c * F.lit(10000.0), 0).cast("long")
+    return round_half_away(c * F.lit(10000.0)).cast("long")
 
 
 def mean_partials(cols=RATIOS) -> list[Column]:
@@ -106,12 +119,19 @@ def mean_ratios(cols=RATIOS) -> list[Column]:
     """
     out = []
     for c in cols:
-        u = f"cast(round(`{c}` * 10000D, 0) as bigint)"
-        s, n = f"sum({u})", f"count(`{c}`)"
-        out.append(
-            F.expr(
-                f"CASE WHEN {n} > 0 THEN cast(signum({s}) * ((2 * abs({s}) + {n}) div (2 * {n}))"
-                f" AS double) / 10000D END"
-            ).alias(c)
-        )
+        s = F.sum(units(F.col(c)))
+        n = F.count(F.col(c))
+        out.append(F.when(n > 0, _rounded_mean(s, n)).alias(c))
     return out
+
+
+def _rounded_mean(s: Column, n: Column) -> Column:
+    """round(s / n) / 10000 for whole ten-thousandths, in integer arithmetic.
+
+    round(s / n) = sign(s) * ((2|s| + n) div 2n); the division is exact
+    because the remainder is taken off first.
+    """
+    num = F.abs(s) * 2 + n
+    den = n * 2
+    whole = (num - F.pmod(num, den)).cast("decimal(38,0)") / den.cast("decimal(38,0)")
+    return (F.signum(s) * whole.cast("long")).cast("double") / F.lit(10000.0)

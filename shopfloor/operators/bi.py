@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import calendar as cal
-from shopfloor.functions.joins import broadcast_if_small
 from shopfloor.operators import marts as M
 from shopfloor.schemas import MARTS, columns
 
@@ -22,11 +21,9 @@ WIDE_EXTRA = (
 )
 
 
-def _lookup(df: DataFrame, dim: DataFrame, key: str, cols, small=False) -> DataFrame:
+def _lookup(df: DataFrame, dim: DataFrame, key: str, cols) -> DataFrame:
     """Left join ``cols`` of ``dim`` on an exact ``key`` match; repeats multiply rows."""
     d = dim.where(F.col(key).isNotNull()).select(F.col(key).alias(f"_{key}"), *cols)
-    if small:
-        d = broadcast_if_small(d)
     return df.join(d, df[key] == d[f"_{key}"], "left").drop(f"_{key}")
 
 
@@ -40,13 +37,15 @@ def widen(
     """
     out = _lookup(scores, products, "product_id", ["product_name", "product_category"])
     out = _lookup(out, operators, "operator_id", ["operator_name"])
-    out = _lookup(out, shifts, "shift_id", ["shift_name"], small=True)
+    out = _lookup(out, shifts, "shift_id", ["shift_name"])
     d = F.col("production_date")
-    return (
-        out.withColumn("year_month", cal.year_month(d))
-        .withColumn("month_name", cal.month_name(d))
-        .withColumn("day_of_week", cal.day_of_week(d))
-        .withColumn("is_weekend", cal.is_weekend(d))
+    return out.withColumns(
+        {
+            "year_month": cal.year_month(d),
+            "month_name": cal.month_name(d),
+            "day_of_week": cal.day_of_week(d),
+            "is_weekend": cal.is_weekend(d),
+        }
     )
 
 
@@ -84,7 +83,7 @@ def downtime_wide(events: DataFrame, reasons: DataFrame, runs: DataFrame) -> Dat
     carried, so nothing can be counted twice per event.
     """
     ev = M.fct_downtime(events).select("event_id", "run_id", "reason_id", "duration_min")
-    ev = _lookup(ev, reasons, "reason_id", ["reason_description", "reason_category"], small=True)
+    ev = _lookup(ev, reasons, "reason_id", ["reason_description", "reason_category"])
     run_attrs = runs.where(F.col("run_id").isNotNull()).select(
         F.col("run_id").alias("_run_id"), "machine_id", "production_date", "shift_id",
         "product_id", "operator_id",

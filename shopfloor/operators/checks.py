@@ -163,8 +163,7 @@ def check_run_balance(facts: DataFrame) -> DataFrame:
     time_ok = (F.col("run_time_min") + F.col("downtime_min")) == F.col("planned_time_min")
     count_ok = (F.col("good_count") + F.col("scrap_count")) == F.col("total_count")
     return (
-        facts.withColumn("time_balanced", time_ok)
-        .withColumn("count_balanced", count_ok)
+        facts.withColumns({"time_balanced": time_ok, "count_balanced": count_ok})
         .where(~F.coalesce(F.col("time_balanced"), F.lit(True))
                | ~F.coalesce(F.col("count_balanced"), F.lit(True)))
         .select(

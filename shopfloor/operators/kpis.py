@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import calendar as cal
 from shopfloor.functions import ratios as R
-from shopfloor.functions.joins import broadcast_if_small
 from shopfloor.schemas import OEE_TARGET
 
 
@@ -70,16 +69,17 @@ def plant_kpis_weighted(facts: DataFrame) -> DataFrame:
 
 def oee_by_machine(facts: DataFrame, target: float = OEE_TARGET) -> DataFrame:
     """Per machine, with the gap to the target and whether OEE reaches it."""
-    return (
-        oee_by(facts, ["machine_id"])
-        .withColumn("gap_to_target", R.r4(F.col("oee") - F.lit(float(target))))
-        .withColumn("meets_target", F.col("oee") >= F.lit(float(target)))
+    return oee_by(facts, ["machine_id"]).withColumns(
+        {
+            "gap_to_target": R.r4(F.col("oee") - F.lit(float(target))),
+            "meets_target": F.col("oee") >= F.lit(float(target)),
+        }
     )
 
 
 def oee_by_shift(facts: DataFrame, shifts: DataFrame) -> DataFrame:
     """Per shift of the run, with the shift's name."""
-    names = broadcast_if_small(
+    names = (
         shifts.where(F.col("shift_id").isNotNull()).select(
             F.col("shift_id").alias("_s_id"), "shift_name"
         )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import calendar as cal
 from shopfloor.functions import ratios as R
-from shopfloor.functions.joins import broadcast_if_small
 from shopfloor.operators.staging import stage_all
 from shopfloor.schemas import MARTS, PLANNED, UNPLANNED, columns
 
@@ -35,7 +34,7 @@ def dim_downtime_reasons(reasons: DataFrame) -> DataFrame:
 
 def dim_operators(operators: DataFrame, shifts: DataFrame) -> DataFrame:
     """Each operator with the name of their home shift (NULL when it matches none)."""
-    names = broadcast_if_small(
+    names = (
         shifts.where(F.col("shift_id").isNotNull()).select("shift_id", "shift_name")
     )
     o = operators.alias("o")
@@ -105,7 +104,7 @@ def weigh_events(
     when every matching row is planned. Also adds ``_other``: rows neither
     planned nor unplanned, including events without a catalogue row.
     """
-    w = broadcast_if_small(reason_weights(reasons, planned, unplanned))
+    w = reason_weights(reasons, planned, unplanned)
     k = F.coalesce(F.col("_k"), F.lit(1))
     kp = F.coalesce(F.col("_kp"), F.lit(0))
     ku = F.coalesce(F.col("_ku"), F.lit(0))
@@ -114,13 +113,12 @@ def weigh_events(
     def share(n):
         return F.when(n == k, dur * n).otherwise(F.coalesce(dur, F.lit(0)) * n)
 
-    return (
-        events.join(w, "reason_id", "left")
-        .withColumn("_mins_total", dur * k)
-        .withColumn("_mins_planned", share(kp))
-        .withColumn("_mins_unplanned", share(ku))
-        .withColumn("_k_other", k - kp - ku)
-        .drop("_k", "_kp", "_ku")
+    return events.join(w, "reason_id", "left").select(
+        *events.columns,
+        (dur * k).alias("_mins_total"),
+        share(kp).alias("_mins_planned"),
+        share(ku).alias("_mins_unplanned"),
+        (k - kp - ku).alias("_k_other"),
     )
 
 
@@ -154,11 +152,9 @@ def with_ratios(df: DataFrame) -> DataFrame:
     a = R.availability(F.col("run_time_min"), F.col("planned_time_min"))
     p = R.performance(F.col("total_count"), F.col("run_time_min"), F.col("ideal_cycle_time_sec"))
     q = R.quality(F.col("good_count"), F.col("total_count"))
-    return (
-        df.withColumn("availability", a)
-        .withColumn("performance", p)
-        .withColumn("quality", q)
-        .withColumn("oee", R.oee(F.col("availability"), F.col("performance"), F.col("quality")))
+    scored = df.select("*", a.alias("availability"), p.alias("performance"), q.alias("quality"))
+    return scored.select(
+        "*", R.oee(F.col("availability"), F.col("performance"), F.col("quality")).alias("oee")
     )
 
 
@@ -174,10 +170,12 @@ def run_scores(runs: DataFrame, machines: DataFrame, extra=()) -> DataFrame:
 def add_downtime(scores: DataFrame, events: DataFrame, reasons: DataFrame) -> DataFrame:
     """Join the per-run downtime totals (0 when a run has no events)."""
     downtime = downtime_by_run(events, reasons).where(F.col("run_id").isNotNull())
+    dt = ("downtime_min", "planned_downtime_min", "unplanned_downtime_min")
     facts = scores.join(downtime, "run_id", "left")
-    for c in ("downtime_min", "planned_downtime_min", "unplanned_downtime_min"):
-        facts = facts.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
-    return facts
+    return facts.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in dt else F.col(c)
+          for c in facts.columns]
+    )
 
 
 def fct_production(

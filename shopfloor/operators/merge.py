@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.joins import broadcast_if_small
 from shopfloor.operators import marts as M
 from shopfloor.schemas import MARTS, columns
 
@@ -60,7 +59,7 @@ def refresh_run_downtime(
 
     Only events of touched runs are aggregated; other fact rows pass unchanged.
     """
-    touched = broadcast_if_small(touched.select(F.col("run_id").alias("_t")))
+    touched = touched.select(F.col("run_id").alias("_t"))
     ev = merged_events.join(touched, merged_events["run_id"] == touched["_t"], "left_semi")
     totals = M.downtime_by_run(ev, reasons)
     hit = run_fact.join(touched, run_fact["run_id"] == touched["_t"], "left_semi")

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.schemas import RAW, RAW_TABLES, columns
+from shopfloor.schemas import RAW, RAW_TABLES
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table, ``{folder}/{name}.parquet``, in its declared column order."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df.select(*columns(RAW[name]))
+    """One raw table, ``{folder}/{name}.parquet``, with its declared schema.
+
+    Declaring the schema skips inference; columns are matched by name, and
+    a column missing from the files reads as NULL.
+    """
+    return spark.read.schema(RAW[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_all_raw(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:
