@@ -115,31 +115,29 @@ def daily_plant_oee(facts: DataFrame) -> DataFrame:
     return facts.groupBy("production_date").agg(*aggs)
 
 
-def oee_rollup(facts: DataFrame, outer: str, inner: str, names=("line", "machine")) -> DataFrame:
+def oee_rollup(fine: DataFrame, outer: str, inner: str, names=("line", "machine")) -> DataFrame:
     """Per (outer, inner), subtotal per outer and a grand total, in one frame.
 
-    The fact is aggregated once to additive partials at the finest level; the
-    subtotals and the total re-aggregate that small result (the three branches
-    share one shuffle, which Spark reuses). ``level`` tells a
-    subtotal apart from a NULL value; the total row exists on empty input too.
+    ``fine`` holds additive partials (``runs``, ``_s_*``, ``_n_*``) at or below
+    the (outer, inner) level, as :func:`shopfloor.operators.bi.wide_partials`
+    gives; subtotals and the total re-aggregate that small result, and the
+    three branches share one reused shuffle. ``level`` tells a subtotal apart
+    from a NULL value; the total row exists on empty input too.
     """
-    fine = facts.groupBy(outer, inner).agg(
-        F.count(F.lit(1)).alias("runs"), *R.mean_partials()
-    )
     merged = [F.sum("runs").alias("runs"), *R.merge_partials()]
-    finish = [F.col("runs").cast("long").alias("runs"), *R.finish_means()]
+    finish = [F.coalesce(F.col("runs"), F.lit(0)).cast("long").alias("runs"), *R.finish_means()]
     lvl_outer, lvl_inner = names
+    by_pair = fine.groupBy(outer, inner).agg(*merged)
     parts = [
-        fine.select(F.lit(lvl_inner).alias("level"), outer, inner, *finish),
-        fine.groupBy(outer).agg(*merged).select(
+        by_pair.select(F.lit(lvl_inner).alias("level"), outer, inner, *finish),
+        by_pair.groupBy(outer).agg(*merged).select(
             F.lit(lvl_outer).alias("level"), outer, F.lit(None).cast("string").alias(inner), *finish
         ),
-        fine.agg(*merged).select(
+        by_pair.agg(*merged).select(
             F.lit("plant").alias("level"),
             F.lit(None).cast("string").alias(outer),
             F.lit(None).cast("string").alias(inner),
-            F.coalesce(F.col("runs"), F.lit(0)).cast("long").alias("runs"),
-            *R.finish_means(),
+            *finish,
         ),
     ]
     out = parts[0]
@@ -148,6 +146,11 @@ def oee_rollup(facts: DataFrame, outer: str, inner: str, names=("line", "machine
     return out
 
 
+def run_partials(facts: DataFrame, keys) -> DataFrame:
+    """Additive mean partials of run-fact rows per group ``keys``."""
+    return facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("runs"), *R.mean_partials())
+
+
 def bottlenecks(facts: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` machines with the lowest OEE and their gaps to the plant.
 
@@ -177,3 +180,36 @@ def _window_one():
     from pyspark.sql import Window
 
     return Window.partitionBy("_one")
+
+
+def oee_losses_by(facts: DataFrame, keys=("machine_id",)) -> DataFrame:
+    """The OEE loss tree: where each group's planned minutes went.
+
+    Over runs with a positive cycle time c: availability loss = planned − run
+    minutes; performance loss = run minutes − ideal minutes of the pieces made
+    (total·c/60); quality loss = ideal minutes of the scrapped pieces
+    ((total − good)·c/60); productive = good·c/60. Sums skip NULL terms, so
+    with complete rows the four parts add up to the planned minutes, and
+    productive / planned is the weighted OEE.
+    """
+    c = F.col("ideal_cycle_time_sec").cast("double")
+    ideal = F.col("total_count") * c / F.lit(60.0)
+    scrap = (F.col("total_count") - F.col("good_count")) * c / F.lit(60.0)
+    good = F.col("good_count") * c / F.lit(60.0)
+    used = facts.where(F.col("ideal_cycle_time_sec") > 0)
+    sums = used.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("planned_time_min").alias("planned_min"),
+        F.sum("run_time_min").alias("_run"),
+        F.sum(ideal).alias("_ideal"),
+        F.sum(scrap).alias("_scrap"),
+        F.sum(good).alias("_good"),
+    )
+    return sums.select(
+        *keys, "runs", "planned_min",
+        R.r4(F.col("planned_min") - F.col("_run")).alias("availability_loss_min"),
+        R.r4(F.col("_run") - F.col("_ideal")).alias("performance_loss_min"),
+        R.r4(F.col("_scrap")).alias("quality_loss_min"),
+        R.r4(F.col("_good")).alias("productive_min"),
+        R.r4(R.ratio(F.col("_good"), F.col("planned_min"))).alias("oee"),
+    )

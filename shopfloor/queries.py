@@ -76,6 +76,19 @@ class Tables:
             self.runs, self.machines, self["products"], self["operators"], self["shifts"]
         )
 
+    def line_scores(self):
+        return M.run_scores(self.runs, self.machines, extra=("production_line",))
+
+    def wide_partials(self, by):
+        return bi.wide_partials(
+            self.line_scores(), self["products"], self["operators"], self["shifts"], by
+        )
+
+    def oee_by_wide(self, by):
+        return bi.oee_by_wide(
+            self.line_scores(), self["products"], self["operators"], self["shifts"], by
+        )
+
     def marts(self):
         return M.build_marts({n: self[n] for n in STAGING})
 
@@ -144,13 +157,11 @@ def oee_by_shift(spark, folder):
 
 
 def oee_by_line(spark, folder):
-    return kpis.oee_by(Tables(spark, folder).wide_scores(), ["production_line"])
+    return Tables(spark, folder).oee_by_wide(["production_line"])
 
 
 def oee_by_product(spark, folder):
-    return kpis.oee_by(
-        Tables(spark, folder).wide_scores(), ["product_id", "product_category"]
-    )
+    return Tables(spark, folder).oee_by_wide(["product_id", "product_category"])
 
 
 def oee_by_operator(spark, folder):
@@ -162,7 +173,9 @@ def oee_weekend_split(spark, folder):
 
 
 def oee_rollup_line_machine(spark, folder):
-    return kpis.oee_rollup(Tables(spark, folder).wide_scores(), "production_line", "machine_id")
+    t = Tables(spark, folder)
+    fine = t.wide_partials(["production_line", "machine_id"])
+    return kpis.oee_rollup(fine, "production_line", "machine_id")
 
 
 def monthly_trend(spark, folder):
@@ -181,6 +194,11 @@ def oee_weighted_by_machine(spark, folder):
     return kpis.oee_weighted_by(Tables(spark, folder).scores(), ["machine_id"])
 
 
+def oee_losses_by_machine(spark, folder):
+    """Planned minutes per machine split into the three OEE losses and productive time."""
+    return kpis.oee_losses_by(Tables(spark, folder).scores(), ["machine_id"])
+
+
 def bottlenecks(spark, folder):
     return kpis.bottlenecks(Tables(spark, folder).scores(), k=BOTTLENECK_K)
 

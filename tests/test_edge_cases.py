@@ -131,13 +131,14 @@ def test_plant_kpis_on_empty_input(spark, fact):
 
 def test_rollup_levels(fact, tables):
     wide = M.run_scores(tables["runs"], tables["machines"], extra=("production_line",))
-    rows = kpis.oee_rollup(wide, "production_line", "machine_id").collect()
+    fine = kpis.run_partials(wide, ["production_line", "machine_id"])
+    rows = kpis.oee_rollup(fine, "production_line", "machine_id").collect()
     levels = sorted((r.level, r.production_line or "", r.machine_id or "") for r in rows)
     assert ("plant", "", "") in levels and ("line", "", "") in levels
     assert ("machine", "", "M99") in levels
     plants = [r for r in rows if r.level == "plant"]
     assert len(plants) == 1 and plants[0].runs == 9
-    empty = kpis.oee_rollup(wide.limit(0), "production_line", "machine_id").collect()
+    empty = kpis.oee_rollup(fine.limit(0), "production_line", "machine_id").collect()
     assert [(r.level, r.runs) for r in empty] == [("plant", 0)]
 
 
