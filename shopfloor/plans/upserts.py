@@ -1,20 +1,98 @@
 """Merge correction batches into the written facts.
 
-The merged fact is written beside the current one and swapped in, so the
-merge can read the table it replaces and readers never see a partial
-result. Merging the same batch again gives the same table.
+The facts are stored partitioned by production month (``year_month``). A
+merge rewrites only the months it touches: the months of the batch rows and
+the months that hold a row the batch replaces. Untouched months are neither
+read in full nor written. The new content of the touched months is
+checkpointed to the shared folder before it replaces them, which cuts its
+lineage from the files being replaced. Merging the same batch again gives the
+same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shopfloor.functions import calendar as cal
+from shopfloor.operators import marts as M
 from shopfloor.operators import merge
-from shopfloor.schemas import MARTS
-from shopfloor.sources.tables import read_table, write_table
+from shopfloor.schemas import MARTS, columns
+from shopfloor.sources import fs
+from shopfloor.sources.tables import table_path
 from shopfloor.sources.workspace import shared_root
 
 MART_LAYER = "marts"
+MONTH = "year_month"
+# Folder name Spark gives the partition of a NULL value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _schema(name: str) -> T.StructType:
+    return T.StructType(MARTS[name].fields + [T.StructField(MONTH, T.StringType())])
+
+
+def with_month(df: DataFrame) -> DataFrame:
+    return df.select(*df.columns, cal.year_month(F.col("production_date")).alias(MONTH))
+
+
+def write_fact(df: DataFrame, warehouse: str, name: str) -> None:
+    """Write a fact partitioned by production month, replacing every month."""
+    from shopfloor.sources.tables import write_table
+
+    write_table(with_month(df.select(*columns(MARTS[name]))), warehouse, MART_LAYER, name,
+                partition_by=[MONTH])
+
+
+def read_fact(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A month-partitioned fact, with its ``year_month`` column."""
+    return spark.read.schema(_schema(name)).parquet(table_path(warehouse, MART_LAYER, name))
+
+
+def _replace_months(
+    spark: SparkSession, warehouse: str, name: str, content: DataFrame, months: DataFrame
+) -> None:
+    """Make the ``months`` of the table hold exactly ``content``.
+
+    Months with content are overwritten in place (dynamic partition
+    overwrite); a month the merge empties is moved aside, like any replaced
+    version. The list of emptied months is bounded by the calendar.
+    """
+    path = table_path(warehouse, MART_LAYER, name)
+    frozen = content.select(*columns(_schema(name))).checkpoint(eager=True)
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "dynamic")
+    try:
+        frozen.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    finally:
+        spark.conf.set(conf, before)
+    present = frozen.select(MONTH).distinct()
+    emptied = months.join(present, months[MONTH].eqNullSafe(present[MONTH]), "left_anti")
+    for row in emptied.collect():
+        folder = f"{MONTH}={row[MONTH] if row[MONTH] is not None else NULL_PARTITION}"
+        if fs.exists(spark, f"{path}/{folder}"):
+            aside = f"{warehouse.rstrip('/')}/_replaced/{MART_LAYER}/{name}-{uuid.uuid4().hex[:12]}"
+            fs.rename(spark, f"{path}/{folder}", aside)
+
+
+def _merge_months(
+    spark: SparkSession, warehouse: str, name: str, new_rows: DataFrame, key: str
+) -> None:
+    """Remove the rows whose ``key`` is in ``new_rows`` and add ``new_rows``, month by month."""
+    shared_root(spark)
+    target = read_fact(spark, warehouse, name)
+    new_rows = with_month(new_rows.select(*columns(MARTS[name])))
+    keys = new_rows.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    replaced = target.join(keys, target[key] == keys["_key"], "left_semi")
+    months = replaced.select(MONTH).unionByName(new_rows.select(MONTH)).distinct()
+    months = months.checkpoint(eager=True)
+    in_months = target.join(months, target[MONTH].eqNullSafe(months[MONTH]), "left_semi")
+    kept = in_months.join(keys, in_months[key] == keys["_key"], "left_anti")
+    _replace_months(spark, warehouse, name, kept.unionByName(new_rows), months)
 
 
 def upsert_runs(
@@ -22,10 +100,9 @@ def upsert_runs(
     events: DataFrame, reasons: DataFrame,
 ) -> DataFrame:
     """Replace the run-fact rows of every run in the batch by the scored batch rows."""
-    fact = read_table(spark, warehouse, MART_LAYER, "fct_production", MARTS["fct_production"])
-    merged = merge.merge_runs(fact, batch_runs, machines, events, reasons)
-    write_table(merged, warehouse, MART_LAYER, "fct_production")
-    return read_table(spark, warehouse, MART_LAYER, "fct_production", MARTS["fct_production"])
+    scored = M.fct_production(batch_runs, machines, events, reasons)
+    _merge_months(spark, warehouse, "fct_production", scored, "run_id")
+    return read_fact(spark, warehouse, "fct_production").select(*columns(MARTS["fct_production"]))
 
 
 def upsert_events(
@@ -33,19 +110,17 @@ def upsert_events(
 ) -> DataFrame:
     """Merge corrected events into the event fact and refresh the touched runs' downtime.
 
-    The event fact is swapped first; the run fact's downtime totals are then
-    recomputed from it for the runs the batch touched, so a rerun after a
-    stop between the two writes converges to the same state.
+    The touched run ids are taken before the event fact changes and kept in a
+    checkpoint; the run fact's downtime totals are then recomputed from the
+    merged events for those runs only, in the months that hold them.
     """
     shared_root(spark)
-    old = read_table(spark, warehouse, MART_LAYER, "fct_downtime", MARTS["fct_downtime"])
-    # The touched run ids are taken from the fact before it is replaced; a
-    # reliable checkpoint keeps them once the old version is gone.
+    old = read_fact(spark, warehouse, "fct_downtime")
     touched = merge.touched_runs(old, batch_events).checkpoint(eager=True)
-    merged = merge.merge_events(old, batch_events)
-    write_table(merged, warehouse, MART_LAYER, "fct_downtime")
-    events = read_table(spark, warehouse, MART_LAYER, "fct_downtime", MARTS["fct_downtime"])
-    runs = read_table(spark, warehouse, MART_LAYER, "fct_production", MARTS["fct_production"])
-    refreshed = merge.refresh_run_downtime(runs, events, touched, reasons)
-    write_table(refreshed, warehouse, MART_LAYER, "fct_production")
-    return events
+    _merge_months(spark, warehouse, "fct_downtime", M.fct_downtime(batch_events), "event_id")
+    events = read_fact(spark, warehouse, "fct_downtime")
+    runs = read_fact(spark, warehouse, "fct_production")
+    hit = runs.join(touched, "run_id", "left_semi").drop(MONTH)
+    refreshed = merge.refresh_run_downtime(hit, events, touched, reasons)
+    _merge_months(spark, warehouse, "fct_production", refreshed, "run_id")
+    return events.select(*columns(MARTS["fct_downtime"]))
