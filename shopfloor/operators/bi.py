@@ -181,54 +181,29 @@ def bi_model(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _key_counts(dim: DataFrame, key: str) -> DataFrame:
-    """How many rows of ``dim`` carry each non-NULL ``key`` (its join multiplicity)."""
-    return (
-        dim.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias(f"_{key}"))
-        .agg(F.count(F.lit(1)).alias(f"_w_{key}"))
-    )
-
-
 def wide_partials(
     scores: DataFrame, products: DataFrame, operators: DataFrame, shifts: DataFrame, by,
 ) -> DataFrame:
-    """Additive mean partials of ``production_wide`` rows per group ``by``, without widening rows.
+    """Additive mean partials of ``production_wide`` rows, grouped finer than ``by``.
 
     The run-fact rows are first aggregated per (``by`` run columns, product,
     operator, shift); the product, operator and shift tables then meet that
-    aggregate, not the fact. A key listed k times multiplies the rows of the
-    wide table k times, so each partial is weighted by the product of the
-    match counts (1 when nothing matches). ``product_category`` may be in
-    ``by``; it is taken from each matching product row.
+    aggregate, not the fact. A partial row matching k rows of a dimension is
+    repeated k times, exactly as the wide table repeats its runs, so summing
+    the result per ``by`` gives the roll-up of ``production_wide``.
+    ``product_category`` may be in ``by``; it comes from each matching product.
     """
     from shopfloor.functions import ratios as R
 
     by = list(by)
-    wants_category = "product_category" in by
     fine = [c for c in by if c != "product_category"]
     fine += [c for c in ("product_id", "operator_id", "shift_id") if c not in fine]
     parts = scores.groupBy(*fine).agg(F.count(F.lit(1)).alias("runs"), *R.mean_partials())
-    if wants_category:
-        prod = products.where(F.col("product_id").isNotNull()).select(
-            F.col("product_id").alias("_product_id"), "product_category",
-            F.lit(1).alias("_w_product_id"),
-        )
-    else:
-        prod = _key_counts(products, "product_id")
-    joined = parts.join(prod, parts["product_id"] == prod["_product_id"], "left")
-    for dim, key in ((operators, "operator_id"), (shifts, "shift_id")):
-        counts = _key_counts(dim, key)
-        joined = joined.join(counts, joined[key] == counts[f"_{key}"], "left")
-    w = (
-        F.coalesce(F.col("_w_product_id"), F.lit(1))
-        * F.coalesce(F.col("_w_operator_id"), F.lit(1))
-        * F.coalesce(F.col("_w_shift_id"), F.lit(1))
-    )
-    weighted = [(F.col("runs") * w).alias("runs")]
-    for c in R.RATIOS:
-        weighted += [(F.col(f"_s_{c}") * w).alias(f"_s_{c}"), (F.col(f"_n_{c}") * w).alias(f"_n_{c}")]
-    return joined.select(*by, *weighted)
+    extra = ["product_category"] if "product_category" in by else []
+    out = _lookup(parts, products, "product_id", extra)
+    out = _lookup(out, operators, "operator_id", [])
+    out = _lookup(out, shifts, "shift_id", [])
+    return out.select(*by, "runs", *[f"_{k}_{c}" for c in R.RATIOS for k in ("s", "n")])
 
 
 def oee_by_wide(

@@ -164,6 +164,11 @@ def oee_by_product(spark, folder):
     return Tables(spark, folder).oee_by_wide(["product_id", "product_category"])
 
 
+def oee_by_shift_line(spark, folder):
+    """Mean OEE and components per production line and shift of the run."""
+    return Tables(spark, folder).oee_by_wide(["production_line", "shift_id"])
+
+
 def oee_by_operator(spark, folder):
     return kpis.oee_by(Tables(spark, folder).scores(), ["operator_id"])
 
@@ -273,6 +278,12 @@ def downtime_by_category_month(spark, folder):
     return downtime.downtime_by_category_month(t.events, t.reasons)
 
 
+def downtime_by_shift(spark, folder):
+    """Stops and planned, unplanned and unclassified minutes per shift of the run."""
+    t = Tables(spark, folder)
+    return downtime.downtime_by_shift(bi.downtime_wide(t.events, t.reasons, t.runs))
+
+
 def reason_monthly_trend(spark, folder):
     return downtime.reason_monthly_trend(Tables(spark, folder).events)
 

@@ -180,6 +180,12 @@ SELECT product_id, product_category, count(*)::BIGINT AS runs, {MEANS}
 FROM wide GROUP BY product_id, product_category
 """
 
+OEE_BY_SHIFT_LINE = f"""
+WITH {_WIDE}
+SELECT production_line, shift_id, count(*)::BIGINT AS runs, {MEANS}
+FROM wide GROUP BY production_line, shift_id
+"""
+
 OEE_BY_OPERATOR = f"""
 WITH {_SCORED} SELECT operator_id, count(*)::BIGINT AS runs, {MEANS} FROM fct GROUP BY operator_id
 """
@@ -540,6 +546,18 @@ SELECT c.year_month, c.events, j.planned_minutes::BIGINT AS planned_minutes,
 FROM counted c JOIN joined j ON c.year_month IS NOT DISTINCT FROM j.year_month
 """
 
+DOWNTIME_BY_SHIFT = f"""
+WITH w AS ({DOWNTIME_WIDE})
+SELECT shift_id, count(*)::BIGINT AS events, coalesce(sum(duration_min), 0)::BIGINT AS minutes,
+       coalesce(sum(duration_min) FILTER (WHERE reason_category = 'Planejada'), 0)::BIGINT
+           AS planned_minutes,
+       coalesce(sum(duration_min) FILTER (WHERE reason_category = 'Não planejada'), 0)::BIGINT
+           AS unplanned_minutes,
+       coalesce(sum(duration_min) FILTER (WHERE reason_category IS NULL
+           OR reason_category NOT IN ('Planejada', 'Não planejada')), 0)::BIGINT AS other_minutes
+FROM w GROUP BY shift_id
+"""
+
 REASON_MONTHLY_TREND = """
 SELECT reason_id, strftime(production_date, '%Y-%m') AS year_month, count(*)::BIGINT AS events,
        coalesce(sum(duration_min), 0)::BIGINT AS minutes
