@@ -29,6 +29,11 @@ def round_half_away(y: Column) -> Column:
     return F.when(y < 0, F.lit(0.0) - up).otherwise(up)
 
 
+def zero_if_null(c: Column) -> Column:
+    """Missing totals (a run without events) count as 0."""
+    return F.coalesce(c, F.lit(0))
+
+
 def r4(x: Column) -> Column:
     """Round to four decimals, half away from zero: round(x * 10000) / 10000."""
     return round_half_away(x * F.lit(10000.0)) / F.lit(10000.0)

@@ -27,19 +27,29 @@ def _keys(keys) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
-def oee_by(facts: DataFrame, keys=()) -> DataFrame:
-    """Runs and the mean of each ratio per group of ``keys`` (NULLs form groups).
+METHODS = ("mean", "weighted")
 
-    With no keys this is one row, also on empty input.
+
+def oee_by(facts: DataFrame, keys=(), method: str = "mean") -> DataFrame:
+    """Runs and the OEE figures per group of ``keys`` (NULLs form groups).
+
+    ``method`` is ``mean`` (the mean of each run-level ratio) or ``weighted``
+    (see :func:`oee_weighted_by`). With no keys this is one row, also on
+    empty input.
     """
+    if method not in METHODS:
+        raise ValueError(f"method must be one of {METHODS}")
+    if method == "weighted":
+        return oee_weighted_by(facts, keys)
     aggs = [F.count(F.lit(1)).alias("runs"), *R.mean_ratios()]
     if keys:
         return facts.groupBy(*_keys(keys)).agg(*aggs)
     return facts.agg(*aggs)
 
 
-def plant_kpis(facts: DataFrame) -> DataFrame:
-    return oee_by(facts)
+def plant_kpis(facts: DataFrame, method: str = "mean") -> DataFrame:
+    """The dashboard's headline figures: one row over all runs."""
+    return oee_by(facts, method=method)
 
 
 def weighted_ratios() -> list[Column]:

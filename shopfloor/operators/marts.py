@@ -173,7 +173,7 @@ def add_downtime(scores: DataFrame, events: DataFrame, reasons: DataFrame) -> Da
     dt = ("downtime_min", "planned_downtime_min", "unplanned_downtime_min")
     facts = scores.join(downtime, "run_id", "left")
     return facts.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in dt else F.col(c)
+        *[R.zero_if_null(F.col(c)).cast("long").alias(c) if c in dt else F.col(c)
           for c in facts.columns]
     )
 

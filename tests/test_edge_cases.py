@@ -178,3 +178,22 @@ def test_repeated_reason_counts_per_match(spark):
     assert got["X"] == (10, 0, 10)
     assert got["Y"] == (None, 0, 0)
     assert got["Z"] == (8, 4, 0)
+
+
+def test_failures_by_reason_list(tables):
+    by_cat = downtime.mtbf_mttr_plant(tables["runs"], tables["events"], tables["reasons"]).first()
+    # Unplanned stops: E2, E3 (R04) and E4 (R05).
+    assert (by_cat.failures, by_cat.failure_minutes) == (3, 595)
+    by_list = downtime.mtbf_mttr_plant(
+        tables["runs"], tables["events"], tables["reasons"], failure_reasons=["R99"]
+    ).first()
+    assert (by_list.failures, by_list.failure_minutes, by_list.mttr_min) == (1, 48, 48.0)
+    assert by_list.run_minutes == sum(r[3] for r in RUNS)
+
+
+def test_weighted_method_switch(fact):
+    assert kpis.plant_kpis(fact, method="weighted").first() == kpis.plant_kpis_weighted(
+        fact
+    ).first()
+    with pytest.raises(ValueError):
+        kpis.oee_by(fact, method="median")
