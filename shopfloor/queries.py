@@ -96,71 +96,87 @@ class Tables:
 # --- marts ------------------------------------------------------------------
 
 def fct_production(spark, folder):
+    """Run fact: every run row (once per matching machine row) with downtime totals, cycle time, A, P, Q and OEE."""
     return Tables(spark, folder).fct_production()
 
 
 def downtime_by_run(spark, folder):
+    """Total, planned and unplanned downtime minutes per run id."""
     t = Tables(spark, folder)
     return M.downtime_by_run(t.events, t.reasons)
 
 
 def fct_downtime(spark, folder):
+    """Event fact: every downtime event row, orphans and repeats included."""
     return M.fct_downtime(Tables(spark, folder).events)
 
 
 def dim_dates(spark, folder):
+    """Gap-free calendar from the first to the last run date."""
     return M.dim_dates(Tables(spark, folder).runs)
 
 
 def date_bounds(spark, folder):
+    """First and last run date (the calendar's bounds), one row."""
     return M.date_bounds(Tables(spark, folder).runs)
 
 
 def dim_machines(spark, folder):
+    """Machine dimension, rows passed through unchanged."""
     return M.dim_machines(Tables(spark, folder).machines)
 
 
 def dim_products(spark, folder):
+    """Product dimension, rows passed through unchanged."""
     return M.dim_products(Tables(spark, folder)["products"])
 
 
 def dim_operators(spark, folder):
+    """Operator dimension with the name of each operator's home shift."""
     t = Tables(spark, folder)
     return M.dim_operators(t["operators"], t["shifts"])
 
 
 def dim_shifts(spark, folder):
+    """Shift dimension, rows passed through unchanged."""
     return M.dim_shifts(Tables(spark, folder)["shifts"])
 
 
 def dim_downtime_reasons(spark, folder):
+    """Stop-reason dimension, rows passed through unchanged."""
     return M.dim_downtime_reasons(Tables(spark, folder).reasons)
 
 
 # --- KPIs -----------------------------------------------------------------
 
 def plant_kpis(spark, folder):
+    """Headline figures: run count and the mean of each ratio over all runs."""
     return kpis.plant_kpis(Tables(spark, folder).scores())
 
 
 def plant_kpis_weighted(spark, folder):
+    """Plant figures weighted by time and ideal output; A * P * Q = OEE."""
     return kpis.plant_kpis_weighted(Tables(spark, folder).scores())
 
 
 def oee_by_machine(spark, folder):
+    """Mean ratios per machine with the gap to the 85% target."""
     return kpis.oee_by_machine(Tables(spark, folder).scores())
 
 
 def oee_by_shift(spark, folder):
+    """Mean ratios per shift of the run, with the shift's name."""
     t = Tables(spark, folder)
     return kpis.oee_by_shift(t.scores(), t["shifts"])
 
 
 def oee_by_line(spark, folder):
+    """Mean ratios per production line over the wide run table."""
     return Tables(spark, folder).oee_by_wide(["production_line"])
 
 
 def oee_by_product(spark, folder):
+    """Mean ratios per product and category over the wide run table."""
     return Tables(spark, folder).oee_by_wide(["product_id", "product_category"])
 
 
@@ -170,32 +186,39 @@ def oee_by_shift_line(spark, folder):
 
 
 def oee_by_operator(spark, folder):
+    """Mean ratios per operator of the run."""
     return kpis.oee_by(Tables(spark, folder).scores(), ["operator_id"])
 
 
 def oee_weekend_split(spark, folder):
+    """Mean ratios on weekdays against weekends."""
     return kpis.oee_weekend_split(Tables(spark, folder).scores())
 
 
 def oee_rollup_line_machine(spark, folder):
+    """Mean ratios per machine within each line, line subtotals and a plant total."""
     t = Tables(spark, folder)
     fine = t.wide_partials(["production_line", "machine_id"])
     return kpis.oee_rollup(fine, "production_line", "machine_id")
 
 
 def monthly_trend(spark, folder):
+    """Pieces made (total and good) and mean OEE per month."""
     return kpis.monthly_trend(Tables(spark, folder).scores())
 
 
 def oee_by_machine_month(spark, folder):
+    """Mean ratios per machine and month."""
     return kpis.oee_by_machine_month(Tables(spark, folder).scores())
 
 
 def daily_plant_oee(spark, folder):
+    """Pieces and mean ratios for the whole plant group per day."""
     return kpis.daily_plant_oee(Tables(spark, folder).scores())
 
 
 def oee_weighted_by_machine(spark, folder):
+    """Time- and output-weighted ratios per machine."""
     return kpis.oee_weighted_by(Tables(spark, folder).scores(), ["machine_id"])
 
 
@@ -205,12 +228,14 @@ def oee_losses_by_machine(spark, folder):
 
 
 def bottlenecks(spark, folder):
+    """The machines with the lowest OEE and their gaps to the plant figures."""
     return kpis.bottlenecks(Tables(spark, folder).scores(), k=BOTTLENECK_K)
 
 
 # --- BI model ---------------------------------------------------------------
 
 def production_wide(spark, folder):
+    """Run fact widened with machine, product, operator, shift and calendar attributes."""
     t = Tables(spark, folder)
     return bi.production_wide(
         t.runs, t.machines, t.events, t.reasons, t["products"], t["operators"], t["shifts"]
@@ -218,6 +243,7 @@ def production_wide(spark, folder):
 
 
 def downtime_wide(spark, folder):
+    """Events with their reason and their run's attributes, reached through run_id."""
     t = Tables(spark, folder)
     return bi.downtime_wide(t.events, t.reasons, t.runs)
 
@@ -227,6 +253,7 @@ def _selected(t: Tables):
 
 
 def select_runs(spark, folder):
+    """Runs passing the dashboard selection of machines, shifts and period."""
     return _selected(Tables(spark, folder)).select(
         "run_id", "production_date", "shift_id", "machine_id", "product_id",
         "availability", "performance", "quality", "oee",
@@ -234,11 +261,13 @@ def select_runs(spark, folder):
 
 
 def cross_filter_events(spark, folder):
+    """Events of the selected runs, each event row once."""
     t = Tables(spark, folder)
     return bi.cross_filter_events(_selected(t), t.events)
 
 
 def cross_filter_runs(spark, folder):
+    """Runs with at least one stop for the selected reasons, each run row once."""
     t = Tables(spark, folder)
     return bi.cross_filter_runs(t.fct_production(), t.events, REASON_SELECTION).select(
         "run_id", "production_date", "shift_id", "machine_id", "downtime_min",
@@ -247,6 +276,7 @@ def cross_filter_runs(spark, folder):
 
 
 def selection_kpis(spark, folder):
+    """Headline figures and stop totals of the dashboard selection."""
     t = Tables(spark, folder)
     sel = _selected(t)
     return bi.selection_kpis(sel, bi.cross_filter_events(sel, t.events))
@@ -255,25 +285,30 @@ def selection_kpis(spark, folder):
 # --- downtime ---------------------------------------------------------------
 
 def downtime_pareto(spark, folder):
+    """Pareto of stop reasons by minutes lost, vital few flagged."""
     return downtime.downtime_pareto(Tables(spark, folder).events)
 
 
 def downtime_pareto_by_line(spark, folder):
+    """Pareto of stop reasons within each production line."""
     t = Tables(spark, folder)
     return downtime.downtime_pareto_by_line(t.events, t.machines)
 
 
 def mtbf_mttr_by_machine(spark, folder):
+    """Mean time between failures and to repair per machine (unplanned stops)."""
     t = Tables(spark, folder)
     return downtime.mtbf_mttr_by_machine(t.runs, t.events, t.reasons)
 
 
 def mtbf_mttr_plant(spark, folder):
+    """Mean time between failures and to repair for the plant group."""
     t = Tables(spark, folder)
     return downtime.mtbf_mttr_plant(t.runs, t.events, t.reasons)
 
 
 def downtime_by_category_month(spark, folder):
+    """Planned, unplanned and unclassified stop minutes per month."""
     t = Tables(spark, folder)
     return downtime.downtime_by_category_month(t.events, t.reasons)
 
@@ -285,10 +320,12 @@ def downtime_by_shift(spark, folder):
 
 
 def reason_monthly_trend(spark, folder):
+    """Stops and minutes per reason and month."""
     return downtime.reason_monthly_trend(Tables(spark, folder).events)
 
 
 def downtime_by_machine(spark, folder):
+    """Stops, minutes and planned and unplanned minutes per event machine id."""
     t = Tables(spark, folder)
     return downtime.downtime_by_machine(t.events, t.reasons)
 
@@ -296,6 +333,7 @@ def downtime_by_machine(spark, folder):
 # --- checks -----------------------------------------------------------------
 
 def check_unique_keys(spark, folder):
+    """Mart key values found on more than one row."""
     t = Tables(spark, folder)
     marts = t.marts()
     # The run fact's key and grain do not depend on the downtime totals.
@@ -304,73 +342,88 @@ def check_unique_keys(spark, folder):
 
 
 def check_not_null_oee(spark, folder):
+    """Run-fact rows whose OEE is NULL."""
     return checks.check_not_null_oee(Tables(spark, folder).scores())
 
 
 def check_reason_category(spark, folder):
+    """Reason categories outside the two accepted spellings."""
     return checks.check_reason_category(Tables(spark, folder).reasons)
 
 
 def check_run_machine_ref(spark, folder):
+    """Run-fact rows whose machine id names no machine."""
     t = Tables(spark, folder)
     return checks.run_ref_check(t.runs, "machine_id", t.machines, "machine_id")
 
 
 def check_run_product_ref(spark, folder):
+    """Run-fact rows whose product id names no product."""
     t = Tables(spark, folder)
     grain = M.with_cycle_time(t.runs.select("run_id", "machine_id", "product_id"), t.machines)
     return checks.run_ref_check(grain, "product_id", t["products"], "product_id")
 
 
 def check_run_operator_ref(spark, folder):
+    """Run-fact rows whose operator id names no operator."""
     t = Tables(spark, folder)
     grain = M.with_cycle_time(t.runs.select("run_id", "machine_id", "operator_id"), t.machines)
     return checks.run_ref_check(grain, "operator_id", t["operators"], "operator_id")
 
 
 def check_event_machine_ref(spark, folder):
+    """Events whose machine id names no machine."""
     t = Tables(spark, folder)
     return checks.event_ref_check(t.events, "machine_id", t.machines, "machine_id")
 
 
 def check_event_reason_ref(spark, folder):
+    """Events whose reason id names no reason."""
     t = Tables(spark, folder)
     return checks.event_ref_check(t.events, "reason_id", t.reasons, "reason_id")
 
 
 def check_run_balance(spark, folder):
+    """Runs whose minutes or piece counts do not add up."""
     return checks.check_run_balance(Tables(spark, folder).fct_production())
 
 
 def check_event_run(spark, folder):
+    """Events without a run, or whose machine or date differs from their run's."""
     t = Tables(spark, folder)
     return checks.check_event_run(t.events, t.runs)
 
 
 def check_operator_shift(spark, folder):
+    """Runs whose operator's home shift differs from the run's shift."""
     t = Tables(spark, folder)
     return checks.check_operator_shift(t.runs, t["operators"])
 
 
 def check_run_grain(spark, folder):
+    """Machine, day and shift combinations held by more than one run row."""
     return checks.check_run_grain(Tables(spark, folder).runs)
 
 
 def check_oee_range(spark, folder):
+    """Run-fact rows whose OEE lies outside 0 to 1."""
     return checks.check_oee_range(Tables(spark, folder).scores())
 
 
 # --- approximate ------------------------------------------------------------
 
 def approx_duration_quantiles(spark, folder):
+    """Approximate median and 90th percentile of stop duration per reason."""
     return approx.duration_quantiles(Tables(spark, folder).events)
 
 
 def approx_distinct_runs_per_reason(spark, folder):
+    """Exact stops and approximate distinct runs hit per reason."""
     return approx.distinct_runs_per_reason(Tables(spark, folder).events)
 
 
 def approx_oee_median_by_line(spark, folder):
+    """Approximate median run OEE per production line."""
     return approx.median_oee_by(Tables(spark, folder).wide_scores(), "production_line")
 
 
