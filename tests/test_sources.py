@@ -145,3 +145,41 @@ def test_refresh_rerun_gives_same_state(spark):
         b = sorted(rows_of(exported[name]), key=repr)
         assert a == b, name
     assert exported["fct_production"].schema == MARTS["fct_production"]
+
+
+def test_partitioned_fact_reads_one_month(spark):
+    from pyspark.sql import functions as F
+
+    from shopfloor import queries as Q
+
+    folder = sf_dir("sf0.001")
+    counts = {(r.table_name, r.year_month): r.row_count
+              for r in Q.write_partitioned_facts(spark, folder).collect()}
+    fact = Q.fct_production(spark, folder)
+    month = F.date_format("production_date", "yyyy-MM")
+    for (table, ym), n in counts.items():
+        if table == "fct_production" and ym is not None:
+            assert n == fact.where(month == ym).count()
+    assert sum(n for (t, _), n in counts.items() if t == "fct_production") == fact.count()
+
+
+def test_month_filter_prunes_partitions(spark):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    from shopfloor.plans import upserts
+
+    wh = _scratch()
+    fact = raw_tables(spark, sf_dir("sf0.001"))["downtime_events"]
+    upserts.write_fact(fact, wh, "fct_downtime")
+    one = upserts.read_fact(spark, wh, "fct_downtime").where(F.col("year_month") == "2025-06")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(year_month" in buf.getvalue()
+    want = fact.where(F.date_format("production_date", "yyyy-MM") == "2025-06")
+    assert sorted(rows_of(one.drop("year_month")), key=repr) == sorted(
+        rows_of(want.select(*MARTS["fct_downtime"].fieldNames())), key=repr
+    )
