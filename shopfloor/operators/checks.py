@@ -97,30 +97,57 @@ def _row(model, column, check, failures):
     )
 
 
+def _key_tests(model: str, df: DataFrame, key: str, also_not_null) -> DataFrame:
+    """unique and not_null on ``key`` plus not_null on ``also_not_null``, in one aggregation.
+
+    Rows are grouped by the key once: the NULL group's size is the key's
+    not_null failures, the other groups with more than one row are its unique
+    failures, and per-group NULL counts of the other columns add up to theirs.
+    """
+    groups = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in also_not_null],
+    )
+    is_null = F.col(key).isNull()
+    totals = groups.agg(
+        F.count_if(~is_null & (F.col("_rows") > 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(is_null, F.col("_rows"))), F.lit(0)).alias("not_null"),
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in also_not_null],
+    )
+    tests = [
+        (key, "unique", F.col("unique")),
+        (key, "not_null", F.col("not_null")),
+        *[(c, "not_null", F.col(f"_null_{c}")) for c in also_not_null],
+    ]
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(col).alias("column_name"), F.lit(check).alias("check_name"),
+                value.cast("long").alias("failures"),
+            )
+            for col, check, value in tests
+        ]
+    )
+    return totals.select(F.lit(model).alias("model"), F.explode(rows).alias("t")).select(
+        "model", "t.column_name", "t.check_name", "t.failures"
+    )
+
+
 def quality_report(marts: dict[str, DataFrame]) -> DataFrame:
     """The 24 declared tests on the marts, one row each, with a failure count.
 
     unique: distinct non-NULL values on more than one row; not_null: NULL
     rows; accepted_values: distinct non-NULL values outside the list;
-    relationships: child rows whose non-NULL key has no parent. Presence
-    checks of one mart share a single scan.
+    relationships: child rows whose non-NULL key has no parent. The key
+    tests of one mart share a single aggregation.
     """
-    rows = []
-    not_null = {}
-    for model, col in MART_KEYS.items():
-        not_null.setdefault(model, []).append(col)
+    extra = {}
     for model, col in NOT_NULL_EXTRA:
-        not_null[model].append(col)
-    for model, col in MART_KEYS.items():
-        dups = check_unique(marts[model].select(col), [col]).agg(
-            F.count(F.lit(1)).alias("failures")
-        )
-        rows.append(_row(model, col, "unique", dups))
-        counts = marts[model].agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in not_null[model]]
-        )
-        for c in not_null[model]:
-            rows.append(_row(model, c, "not_null", counts.select(F.col(c).alias("failures"))))
+        extra.setdefault(model, []).append(col)
+    rows = []
+    for model, key in MART_KEYS.items():
+        cols = [key, *extra.get(model, [])]
+        rows.append(_key_tests(model, marts[model].select(*cols), key, extra.get(model, [])))
     for model, col, values in ACCEPTED:
         bad = check_accepted_values(marts[model], col, values).agg(
             F.count(F.lit(1)).alias("failures")
