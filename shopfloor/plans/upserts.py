@@ -52,14 +52,18 @@ def read_fact(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.schema(_schema(name)).parquet(table_path(warehouse, MART_LAYER, name))
 
 
+def _partition_folder(month) -> str:
+    return f"{MONTH}={month if month is not None else NULL_PARTITION}"
+
+
 def _replace_months(
-    spark: SparkSession, warehouse: str, name: str, content: DataFrame, months: DataFrame
+    spark: SparkSession, warehouse: str, name: str, content: DataFrame, months: list
 ) -> None:
     """Make the ``months`` of the table hold exactly ``content``.
 
     Months with content are overwritten in place (dynamic partition
     overwrite); a month the merge empties is moved aside, like any replaced
-    version. The list of emptied months is bounded by the calendar.
+    version.
     """
     path = table_path(warehouse, MART_LAYER, name)
     frozen = content.select(*columns(_schema(name))).checkpoint(eager=True)
@@ -70,28 +74,36 @@ def _replace_months(
         frozen.write.mode("overwrite").partitionBy(MONTH).parquet(path)
     finally:
         spark.conf.set(conf, before)
-    present = frozen.select(MONTH).distinct()
-    emptied = months.join(present, months[MONTH].eqNullSafe(present[MONTH]), "left_anti")
-    for row in emptied.collect():
-        folder = f"{MONTH}={row[MONTH] if row[MONTH] is not None else NULL_PARTITION}"
-        if fs.exists(spark, f"{path}/{folder}"):
+    present = {r[MONTH] for r in frozen.select(MONTH).distinct().collect()}
+    for month in months:
+        folder = f"{path}/{_partition_folder(month)}"
+        if month not in present and fs.exists(spark, folder):
             aside = f"{warehouse.rstrip('/')}/_replaced/{MART_LAYER}/{name}-{uuid.uuid4().hex[:12]}"
-            fs.rename(spark, f"{path}/{folder}", aside)
+            fs.rename(spark, folder, aside)
 
 
 def _merge_months(
     spark: SparkSession, warehouse: str, name: str, new_rows: DataFrame, key: str
 ) -> None:
-    """Remove the rows whose ``key`` is in ``new_rows`` and add ``new_rows``, month by month."""
+    """Remove the rows whose ``key`` is in ``new_rows`` and add ``new_rows``, month by month.
+
+    The touched months are few (bounded by the calendar), so their list is
+    taken to the driver before the table changes.
+    """
     shared_root(spark)
     target = read_fact(spark, warehouse, name)
     new_rows = with_month(new_rows.select(*columns(MARTS[name])))
     keys = new_rows.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     replaced = target.join(keys, target[key] == keys["_key"], "left_semi")
-    months = replaced.select(MONTH).unionByName(new_rows.select(MONTH)).distinct()
-    months = months.checkpoint(eager=True)
-    in_months = target.join(months, target[MONTH].eqNullSafe(months[MONTH]), "left_semi")
-    kept = in_months.join(keys, in_months[key] == keys["_key"], "left_anti")
+    touched = replaced.select(MONTH).unionByName(new_rows.select(MONTH)).distinct()
+    months = [r[MONTH] for r in touched.collect()]
+    if not months:
+        return
+    month_col = F.col(MONTH)
+    in_months = month_col.isin([m for m in months if m is not None])
+    if None in months:
+        in_months = in_months | month_col.isNull()
+    kept = target.where(in_months).join(keys, target[key] == keys["_key"], "left_anti")
     _replace_months(spark, warehouse, name, kept.unionByName(new_rows), months)
 
 

@@ -34,6 +34,13 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
 
+def status(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(size in bytes, modification time in ms) of a file."""
+    fs, p = _fs(spark, path)
+    st = fs.getFileStatus(p)
+    return int(st.getLen()), int(st.getModificationTime())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
