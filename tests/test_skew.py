@@ -59,3 +59,15 @@ def test_hot_machine_join_is_split_and_exact(spark):
     plan = buf.getvalue()
     assert "SortMergeJoin(skew=true)" in plan
     assert "AQEShuffleRead skewed" in plan
+
+
+def test_aggregations_combine_before_the_shuffle(spark):
+    """A hot run id or reason is summed map-side first, so no task gets its rows raw."""
+    t = raw_tables(spark, sf_dir("odd"))
+    df = M.downtime_by_run(t["downtime_events"], t["downtime_reasons"])
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    plan = buf.getvalue()
+    exchange = plan.index("Exchange hashpartitioning(run_id")
+    assert "partial_sum" in plan[exchange:]
