@@ -4,16 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.schemas import RAW, RAW_TABLES
+from shopfloor.schemas import RAW, RAW_TABLES, columns
+from shopfloor.sources import fs
+
+# Table versions whose columns were already checked in this process:
+# (path, modification time).
+_CHECKED: set[tuple[str, int]] = set()
+
+
+def check_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Fail when the files at ``path`` lack a declared column of table ``name``.
+
+    The files' own schema is read once per table version (path and
+    modification time); later reads of the same version skip the check.
+    """
+    key = (path, fs.status(spark, path)[1])
+    if key in _CHECKED:
+        return
+    found = set(spark.read.parquet(path).columns)
+    missing = [c for c in columns(RAW[name]) if c not in found]
+    if missing:
+        raise ValueError(f"{path}: columns missing: {missing}")
+    _CHECKED.add(key)
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table, ``{folder}/{name}.parquet``, with its declared schema.
 
-    Declaring the schema skips inference; columns are matched by name, and
-    a column missing from the files reads as NULL.
+    The declared schema saves schema inference on every read; a table whose
+    files lack a declared column is an error, not a column of NULLs.
     """
-    return spark.read.schema(RAW[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    check_columns(spark, path, name)
+    return spark.read.schema(RAW[name]).parquet(path)
 
 
 def read_all_raw(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:

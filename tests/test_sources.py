@@ -183,3 +183,13 @@ def test_month_filter_prunes_partitions(spark):
     assert sorted(rows_of(one.drop("year_month")), key=repr) == sorted(
         rows_of(want.select(*MARTS["fct_downtime"].fieldNames())), key=repr
     )
+
+
+def test_raw_table_missing_a_column_fails(spark):
+    from shopfloor.sources.raw import read_raw
+
+    d = _scratch()
+    spark.createDataFrame([("T1", "Primeiro", 6)], "shift_id string, shift_name string, "
+                          "start_hour bigint").write.parquet(f"{d}/shifts.parquet")
+    with pytest.raises(ValueError):
+        read_raw(spark, d, "shifts")
