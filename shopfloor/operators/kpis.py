@@ -15,7 +15,7 @@ aggregation with a map-side partial step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import calendar as cal
@@ -176,22 +176,16 @@ def bottlenecks(facts: DataFrame, k: int = 2) -> DataFrame:
         .limit(k)
         .withColumn("_one", F.lit(1))
     )
+    order = Window.partitionBy("_one").orderBy(
+        F.col("oee").asc_nulls_last(), F.col("machine_id").asc()
+    )
     ranked = worst.join(F.broadcast(plant), "_one").withColumn(
-        "rank",
-        F.row_number().over(
-            _window_one().orderBy(F.col("oee").asc_nulls_last(), F.col("machine_id").asc())
-        ).cast("long"),
+        "rank", F.row_number().over(order).cast("long")
     )
     gaps = [R.r4(F.col(c) - F.col(f"_plant_{c}")).alias(f"gap_{c}") for c in R.RATIOS]
     return ranked.select("rank", "machine_id", "runs", *R.RATIOS, *gaps)
 
 
-def _window_one():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("_one")
-
-
 def oee_losses_by(facts: DataFrame, keys=("machine_id",)) -> DataFrame:
     """The OEE loss tree: where each group's planned minutes went.
 

@@ -22,7 +22,7 @@ from shopfloor.operators import marts as M
 from shopfloor.operators import merge
 from shopfloor.schemas import MARTS, columns
 from shopfloor.sources import fs
-from shopfloor.sources.tables import table_path
+from shopfloor.sources.tables import table_path, write_table
 from shopfloor.sources.workspace import shared_root
 
 MART_LAYER = "marts"
@@ -41,8 +41,6 @@ def with_month(df: DataFrame) -> DataFrame:
 
 def write_fact(df: DataFrame, warehouse: str, name: str) -> None:
     """Write a fact partitioned by production month, replacing every month."""
-    from shopfloor.sources.tables import write_table
-
     write_table(with_month(df.select(*columns(MARTS[name]))), warehouse, MART_LAYER, name,
                 partition_by=[MONTH])
 
