@@ -217,3 +217,16 @@ def oee_losses_by(facts: DataFrame, keys=("machine_id",)) -> DataFrame:
         R.r4(F.col("_good")).alias("productive_min"),
         R.r4(R.ratio(F.col("_good"), F.col("planned_min"))).alias("oee"),
     )
+
+
+def oee_distribution(facts: DataFrame, keys=(), band: float = 0.1) -> DataFrame:
+    """Runs per OEE band (lower bound ``oee_band``) within each group of ``keys``.
+
+    Bands are cut on whole ten-thousandths, so a run at exactly 0.7 falls in
+    the 0.7 band; NULL OEE forms a NULL band; OEE above 1 gets bands above 1.
+    """
+    width = int(round(band * 10000))
+    lower = (F.floor(R.units(F.col("oee")) / F.lit(width)) * F.lit(width)).cast("long")
+    return facts.groupBy(*keys, (lower.cast("double") / F.lit(10000.0)).alias("oee_band")).agg(
+        F.count(F.lit(1)).alias("runs")
+    )

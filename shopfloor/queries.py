@@ -227,6 +227,11 @@ def oee_losses_by_machine(spark, folder):
     return kpis.oee_losses_by(Tables(spark, folder).scores(), ["machine_id"])
 
 
+def oee_distribution_by_line(spark, folder):
+    """Runs per ten-point OEE band within each production line (the dashboard histogram)."""
+    return kpis.oee_distribution(Tables(spark, folder).wide_scores(), ["production_line"])
+
+
 def bottlenecks(spark, folder):
     """The machines with the lowest OEE and their gaps to the plant figures."""
     return kpis.bottlenecks(Tables(spark, folder).scores(), k=BOTTLENECK_K)

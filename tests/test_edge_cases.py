@@ -197,3 +197,9 @@ def test_weighted_method_switch(fact):
     ).first()
     with pytest.raises(ValueError):
         kpis.oee_by(fact, method="median")
+
+
+def test_oee_bands_cut_on_exact_values(spark):
+    df = spark.createDataFrame([(0.7,), (0.6999,), (1.125,), (None,), (0.0,)], "oee double")
+    got = {(r.oee_band, r.runs) for r in kpis.oee_distribution(df).collect()}
+    assert got == {(0.7, 1), (0.6, 1), (1.1, 1), (None, 1), (0.0, 1)}
