@@ -193,3 +193,20 @@ def test_raw_table_missing_a_column_fails(spark):
                           "start_hour bigint").write.parquet(f"{d}/shifts.parquet")
     with pytest.raises(ValueError):
         read_raw(spark, d, "shifts")
+
+
+def test_bi_model_links_tables_by_keys_only(spark):
+    from collections import Counter
+
+    from shopfloor import queries as Q
+
+    rows = Q.load_bi_model(spark, sf_dir("sf0.001")).collect()
+    shared = {c for c, n in Counter(r.column_name for r in rows).items() if n > 1}
+    links = {"run_id", "machine_id", "product_id", "operator_id", "shift_id", "reason_id",
+             "production_date"}
+    assert shared <= links
+    facts = {r.table_name: set() for r in rows}
+    for r in rows:
+        facts[r.table_name].add(r.column_name)
+    # The two facts meet only through run_id.
+    assert facts["fct_production"] & facts["fct_downtime"] == {"run_id"}
