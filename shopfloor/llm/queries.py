@@ -5,13 +5,21 @@ Every function takes ``(spark, folder)`` and covers the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import chat, repetition, secrets, sharding
+from shopfloor.llm import bpe, chat, packing, repetition, secrets, sharding
 from shopfloor.sources.workspace import shared_root
 
 SHARDS = 24
+SEQUENCE_TOKENS = 2048
+
+
+def word_vocabulary() -> str:
+    """Path of the word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +67,24 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """Rendered chat conversations, without logs that a longer conversation contains."""
     return chat.format_chats(_read(spark, folder, "conversations"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    tokens = bpe.encode(_read(spark, folder, "documents"), word_vocabulary())
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), word_vocabulary(), spark), 256).alias("decoded_sha256"),
+    )
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in sequences of 2048 tokens."""
+    return pack_texts(_read(spark, folder, "documents"))
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    pieces = packing.cut_documents(docs, word_vocabulary(), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
+    return packing.pack(pieces, SEQUENCE_TOKENS)
