@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import bpe, chat, packing, repetition, secrets, sharding
+from shopfloor.llm import bpe, chat, licenses, packing, repetition, secrets, sharding
 from shopfloor.sources.workspace import shared_root
 
 SHARDS = 24
@@ -88,3 +88,13 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     pieces = packing.cut_documents(docs, word_vocabulary(), SEQUENCE_TOKENS)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
     return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, by phrase or by a notice close to a template."""
+    found = licenses.scan(_read(spark, folder, "documents"))
+    every = F.array_sort(F.array_union("phrase_labels", "template_labels"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(every, ",").alias("labels"), "score",
+    )

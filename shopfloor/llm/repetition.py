@@ -6,7 +6,7 @@ run of ``n`` words then follows from two prefix sums, so several n-gram lengths
 cost one pass. Hashes have 64 bits: two different passages of one text are taken
 for equal with a chance of about 2**-64 a pair.
 
-All arithmetic runs in numpy over slices of about ``SLICE_BYTES``; a longer text
+All arithmetic runs in numpy over slices of some megabytes; a longer text
 is a slice of its own, never cut.
 """
 
@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2_000_000
+from shopfloor.llm import words
+
 #: Greatest share of a text's word characters inside runs of n words that occur twice or more.
 NGRAM_SHARES = {5: 0.30, 10: 0.25, 20: 0.25}
 #: Greatest share of a text's word characters on lines that repeat an earlier line.
@@ -31,32 +32,6 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
-_BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
-
-
-class _Sums:
-    """Hashes of any run of a sequence of 64-bit values."""
-
-    def __init__(self, values: np.ndarray):
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers(_BASE, len(values)), out=self.sums[1:])
-        self.back = _powers(_INVERSE, len(values) + 1)
-
-    def run(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
 def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,14 +54,9 @@ def measure(data: np.ndarray, offsets: np.ndarray, lengths: tuple[int, ...]) ->
     """Counts for texts that lie back to back in ``data``, text ``i`` from ``offsets[i]`` to ``offsets[i + 1]``."""
     n = len(offsets) - 1
     word = ~_SPACE[data]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[offsets] = True
-    before = np.concatenate(([False], word[:-1])) if len(data) else word
-    start = np.flatnonzero(word & (~before | cut[:-1]))
-    after = np.concatenate((word[1:], [False])) if len(data) else word
-    end = np.flatnonzero(word & (~after | cut[1:])) + 1
+    start, end = words.bounds(word, offsets)
     points = np.concatenate(([0], np.cumsum(word & ((data & 0xC0) != 0x80), dtype=np.int64)))
-    sums = _Sums(_BYTE[data])
+    sums = words.byte_hashes(data)
     first = np.searchsorted(start, offsets)
     text_of = np.repeat(np.arange(n), np.diff(first))
     chars = points[end] - points[start]
@@ -102,17 +72,17 @@ def measure(data: np.ndarray, offsets: np.ndarray, lengths: tuple[int, ...]) ->
     filled = points[line_end] > points[line_start]
     line_start, line_end = line_start[filled], line_end[filled]
     line_text = np.searchsorted(offsets, line_start, "right") - 1
-    salt = _mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_BASE))
+    salt = words.mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(words.BASE))
     _, again = _repeated(sums.run(line_start, line_end) + salt[line_text])
     lines = np.searchsorted(line_start, offsets)
     out["n_dup_lines"] = _per_text(lines, again)
     out["dup_line_chars"] = _per_text(lines, (points[line_end] - points[line_start]) * again)
 
-    words = _Sums(sums.run(start, end))
+    of_words = words.RunHashes(sums.run(start, end))
     at = np.arange(len(start))
     for size in sorted(lengths):
         at = at[at + size <= first[text_of[at] + 1]]
-        twice, _ = _repeated(words.run(at, at + size) + salt[text_of[at]])
+        twice, _ = _repeated(of_words.run(at, at + size) + salt[text_of[at]])
         at = at[twice]  # a longer run can only repeat where this one does
         depth = np.zeros(len(start) + 1, np.int64)
         np.add.at(depth, at, 1)
@@ -123,18 +93,6 @@ def measure(data: np.ndarray, offsets: np.ndarray, lengths: tuple[int, ...]) ->
     return out
 
 
-def _slices(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 bytes and offsets of consecutive texts, about ``SLICE_BYTES`` at a time."""
-    text = text.cast(pa.large_binary()).fill_null(b"")
-    offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
-    data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
-    i = 0
-    while i < len(text):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, "right")) - 1)
-        yield data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
-        i = j
-
-
 def measure_repetition(docs: DataFrame, key: str = "doc_id", text: str = "text", lengths: tuple[int, ...] = tuple(NGRAM_SHARES)) -> DataFrame:
     """One row per row of ``docs``: ``key`` and its text's counts, all long.
 
@@ -151,7 +109,7 @@ def measure_repetition(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [measure(*x, lengths) for x in _slices(batch["text"])]
+            parts = [measure(*x, lengths) for x in words.slices(batch["text"])]
             if parts:
                 arrays = [pa.array(np.concatenate([p[c] for p in parts]).astype(np.int64)) for c in counts]
                 yield pa.RecordBatch.from_arrays([batch["key"], *arrays], ["key", *counts])
