@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,14 @@ def deal_blocks(rows: DataFrame, group: str, key: str, block: int) -> DataFrame:
     return out.withColumn("task", F.pmod("piece", F.lit(tasks))).drop("count", "_n", "_own", "_other")
 
 
+def pieces(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of each piece of a task and their sides."""
+    piece, side = table["piece"].to_numpy(), table["side"].to_numpy()
+    order = np.lexsort((side, piece))
+    for rows in np.split(order, np.flatnonzero(np.diff(piece[order])) + 1):
+        yield rows, side[rows]
+
+
 def merge_labels(labels: np.ndarray, linked: np.ndarray) -> None:
     """Gives all rows that share a label with a row of ``linked`` the least of these labels."""
     own = np.unique(labels[linked])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm import words
-from shopfloor.llm.groups import connected_components, deal_blocks, merge_labels
+from shopfloor.llm.groups import connected_components, deal_blocks, merge_labels, pieces
 
 SHINGLE_WORDS = 5
 #: Places of a signature; ``BANDS`` bands of ``BAND_PLACES`` miss a pair of overlap 0.8 once in 600 times.
@@ -129,14 +129,6 @@ def sign(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(run, f"id {kind}, copy binary, bands array<long>, sketch binary")
 
 
-def _pieces(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of each piece of a task and their sides."""
-    piece, side = table["piece"].to_numpy(), table["side"].to_numpy()
-    order = np.lexsort((side, piece))
-    for rows in np.split(order, np.flatnonzero(np.diff(piece[order])) + 1):
-        yield rows, side[rows]
-
-
 def _links(ids: pa.ChunkedArray, a: list[np.ndarray], b: list[np.ndarray]) -> pa.Table:
     take = lambda x: ids.take(pa.array(np.concatenate([np.empty(0, np.int64), *x])))
     return pa.table({"a": take(a), "b": take(b)})
@@ -147,7 +139,7 @@ def _rough_links(table: pa.Table) -> pa.Table:
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, PLACES)
     need = int(PLACES * ROUGHLY)
     a, b = [], []
-    for rows, side in _pieces(table):
+    for rows, side in pieces(table):
         own = sketch[rows]
         labels = np.arange(len(rows))
         for i in range(len(rows) - 1) if side[-1] == 0 else np.flatnonzero(side == 0):
@@ -185,7 +177,7 @@ def overlaps(text: np.ndarray, hashes: np.ndarray, counts: np.ndarray, n: int) -
 def _exact_links(threshold: float):
     def run(table: pa.Table) -> pa.Table:
         a, b = [], []
-        for rows, _ in _pieces(table):
+        for rows, _ in pieces(table):
             rows = rows[np.unique(table["id"].take(pa.array(rows)).to_numpy(), return_index=True)[1]]
             texts = pa.array(table["text"].take(pa.array(rows)).to_pylist(), pa.large_string()).cast(pa.large_binary())
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import bpe, chat, licenses, packing, repetition, secrets, sharding
+from shopfloor.llm import bpe, chat, embeddings, licenses, near_duplicates, packing, repetition, secrets, sharding
 from shopfloor.sources.workspace import shared_root
 
 SHARDS = 24
@@ -98,3 +98,15 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(every, ",").alias("labels"), "score",
     )
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with equal labels and a cosine of 0.98 or more: links and connected groups."""
+    found = embeddings.find_links(_read(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of each document; its smallest id is kept."""
+    found = near_duplicates.find_classes(_read(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
