@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import bpe, chat, embeddings, licenses, near_duplicates, packing, repetition, secrets, sharding
+from shopfloor.llm import bpe, chat, embeddings, language_model, licenses, near_duplicates, packing, repetition, secrets, sharding
 from shopfloor.sources.workspace import shared_root
 
 SHARDS = 24
@@ -29,12 +29,13 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats itself, and whether it passes the quality rules."""
-    out = repetition.judge(repetition.measure_repetition(_read(spark, folder, "documents")))
-    return out.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-        F.col("repeat_words_5").alias("n_repeat_words"),
-        (F.col("too_short") | F.col("repetitive")).alias("base_failed"),
-        "kept", "dup_line_chars", *(f"repeat_chars_{n}" for n in repetition.NGRAM_SHARES),
+    docs = repetition.measure_repetition(_read(spark, folder, "documents").select("doc_id", "text"))
+    verdict = repetition.judge()
+    return docs.select(
+        "doc_id", *(f"repetition.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines")),
+        F.col("repetition.repeat_words_5").alias("n_repeat_words"),
+        (verdict.too_short | verdict.repetitive).alias("base_failed"), verdict.kept.alias("kept"),
+        "repetition.dup_line_chars", *(f"repetition.repeat_chars_{n}" for n in repetition.NGRAM_SHARES),
     )
 
 
@@ -110,3 +111,9 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of each document; its smallest id is kept."""
     found = near_duplicates.find_classes(_read(spark, folder, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document by a hidden Markov model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score(_read(spark, folder, "documents"), held_out)

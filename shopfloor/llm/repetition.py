@@ -12,11 +12,11 @@ is a slice of its own, never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm import words
@@ -93,43 +93,45 @@ def measure(data: np.ndarray, offsets: np.ndarray, lengths: tuple[int, ...]) ->
     return out
 
 
-def measure_repetition(docs: DataFrame, key: str = "doc_id", text: str = "text", lengths: tuple[int, ...] = tuple(NGRAM_SHARES)) -> DataFrame:
-    """One row per row of ``docs``: ``key`` and its text's counts, all long.
+def measure_repetition(docs: DataFrame, text: str = "text", lengths: tuple[int, ...] = tuple(NGRAM_SHARES), out: str = "repetition") -> DataFrame:
+    """Adds ``out`` to ``docs``, a struct with the counts of each row's text, all long.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier line), ``dup_line_chars``, and for each length n
     ``repeat_words_n`` and ``repeat_chars_n``: words, and their characters, inside
     runs of n words that occur at least twice, the first occurrence included. A
-    null or empty text has zeros. Repeated keys keep their rows.
+    null or empty text has zeros.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "dup_line_chars"]
     counts += [f"{what}_{n}" for n in sorted(lengths) for what in ("repeat_words", "repeat_chars")]
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [measure(*x, lengths) for x in words.slices(batch["text"])]
-            if parts:
-                arrays = [pa.array(np.concatenate([p[c] for p in parts]).astype(np.int64)) for c in counts]
-                yield pa.RecordBatch.from_arrays([batch["key"], *arrays], ["key", *counts])
+    @F.arrow_udf("struct<" + ", ".join(f"{c}: bigint" for c in counts) + ">")
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [measure(*x, lengths) for x in words.slices(texts)]
+        column = lambda c: np.concatenate([np.empty(0, np.int64), *(p[c] for p in parts)]).astype(np.int64)
+        return pa.StructArray.from_arrays([pa.array(column(c)) for c in counts], counts)
 
-    return rows.mapInArrow(run, f"key {kind}, " + ", ".join(f"{c} long" for c in counts)).withColumnRenamed("key", key)
+    return docs.withColumn(out, run(F.col(text)))
 
 
-def judge(counts: DataFrame, shares: dict[int, float] = NGRAM_SHARES, line_share: float = LINE_SHARE, symbols: float = SYMBOLS_A_WORD) -> DataFrame:
-    """Adds ``too_short`` (under ten words), ``repetitive`` (over a fifth of the words in repeated five-word runs) and ``kept``.
+class Verdict(NamedTuple):
+    too_short: Column
+    repetitive: Column
+    kept: Column
 
-    ``kept`` is false for either fault, for a text whose characters on repeated lines
-    or inside repeated n-grams exceed ``line_share`` or ``shares``, and for one with
-    more than ``symbols`` symbol characters a word.
+
+def judge(shares: dict[int, float] = NGRAM_SHARES, line_share: float = LINE_SHARE, symbols: float = SYMBOLS_A_WORD, counts: str = "repetition") -> Verdict:
+    """Conditions on the struct that ``measure_repetition`` adds.
+
+    ``too_short``: under ten words. ``repetitive``: over a fifth of the words are in
+    repeated five-word runs. ``kept`` is false for either fault, for a text whose
+    characters on repeated lines or inside repeated n-grams exceed ``line_share`` or
+    ``shares``, and for one with more than ``symbols`` symbol characters a word.
     """
-    chars = F.col("word_chars")
-    over = (F.col("dup_line_chars") > line_share * chars) | (F.col("n_symbols") > symbols * F.col("n_words"))
+    c = lambda name: F.col(f"{counts}.{name}")
+    short = c("n_words") < 10
+    repetitive = 100 * c("repeat_words_5") > 20 * c("n_words")
+    over = (c("dup_line_chars") > line_share * c("word_chars")) | (c("n_symbols") > symbols * c("n_words"))
     for n, share in shares.items():
-        over |= F.col(f"repeat_chars_{n}") > share * chars
-    return (
-        counts.withColumn("too_short", F.col("n_words") < 10)
-        .withColumn("repetitive", 100 * F.col("repeat_words_5") > 20 * F.col("n_words"))
-        .withColumn("kept", ~(F.col("too_short") | F.col("repetitive") | over))
-    )
+        over |= c(f"repeat_chars_{n}") > share * c("word_chars")
+    return Verdict(short, repetitive, ~(short | repetitive | over))
