@@ -10,7 +10,6 @@ in numpy.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from itertools import islice
 from json import loads
@@ -22,32 +21,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Symbols up to which a word's ranks are scanned as a list.
+#: Bytes up to which words are merged side by side.
 SHORT_WORD = 64
 #: Runs between white space that a task remembers; then it forgets the later half, as frequent runs come early.
 REMEMBERED = 800_000
 #: Characters of text encoded at a time.
 SLICE_CHARS = 2_000_000
+#: Letters of the Latin alphabets need no normalisation beyond lower case.
+_LATIN = re.compile("[!-~¡-¬®-ɏ]+")
+_LATIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ɏ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ɏ0-9²³¹¼½¾]+")
+
+
+def byte_letters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
 class _Runs(dict):
-    """Numbers of the runs seen so far; a new one is encoded when it is looked up."""
+    """Numbers of the runs seen so far. A new one is noted in ``new`` and gets its ids with the others of its batch."""
 
-    def __init__(self, model: Vocabulary):
-        self.model, self.ids, self.ends = model, array("i"), array("q", [0])
+    def __init__(self):
+        self.new: list[str] = []
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def __missing__(self, run: str) -> int:
-        self.ids.extend(self.model.encode_run(run))
-        self.ends.append(len(self.ids))
+        self.new.append(run)
         self[run] = n = len(self)
         return n
 
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids = np.concatenate((self.ids, ids))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+        self.new = []
+
     def forget(self, kept: int) -> None:
         """Keeps the first ``kept`` runs."""
         runs = list(islice(self, kept))
         self.clear()
         self.update(zip(runs, range(kept)))
-        del self.ids[self.ends[kept] :], self.ends[kept + 1 :]
+        self.ids, self.ends = self.ids[: self.ends[kept]], self.ends[: kept + 1]
+
+
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Pieces of ``values``, one after the other."""
+    upto = np.cumsum(sizes)
+    return values[np.repeat(starts - upto + sizes, sizes) + np.arange(upto[-1] if len(upto) else 0)]
 
 
 class Vocabulary:
@@ -60,68 +80,134 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.rules = Tokenizer.from_str(source)
-        self.ascii = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-        pairs = [(self.ids[a], self.ids[b]) for a, b in file["model"]["merges"]]
-        self.rank = {a << 32 | b: r for r, (a, b) in enumerate(pairs)}
-        self.made = [self.ids[a + b] for a, b in file["model"]["merges"]] + [-1]
+        letters = byte_letters()
+        self.byte = {c: b for b, c in enumerate(letters)}
+        self.inner = np.array([self.ids[c] for c in letters])
+        self.last = np.array([self.ids[c + self.suffix] for c in letters])
+        merges = file["model"]["merges"]
+        pairs = np.array([self.ids[a] << 32 | self.ids[b] for a, b in merges])
+        self.order = np.argsort(pairs)
+        self.pairs = pairs[self.order]
+        self.made = np.array([self.ids[a + b] for a, b in merges])
         names = {i: t for t, i in (*self.ids.items(), *self.special.items())}
         self.tokens = pa.array([names.get(i) for i in range(max(names) + 1)])
-        self.words: dict[str, list[int]] = {}
-        self.runs = _Runs(self)
-
-    def split(self, run: str) -> list[str]:
-        """The words of a run, each byte written as the vocabulary's letter for it."""
-        if run.isascii() and run.isprintable():  # here letters stand for themselves
-            return self.ascii.findall(run.lower())
-        return [w for w, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(run))]
-
-    def encode_run(self, run: str) -> list[int]:
-        if run in self.special:
-            return [self.special[run]]
-        out = []
-        for word in self.split(run):
-            if word not in self.words:
-                self.words[word] = self.merge([self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.suffix]])
-            out += self.words[word]
-        return out
-
-    def merge(self, parts: list[int]) -> list[int]:
-        """Token ids of a word's symbols: ``ranks`` holds the place in the file of each pair of neighbours."""
-        if len(parts) > SHORT_WORD:
-            return self.merge_long(parts)
-        rank, none = self.rank.get, len(self.made) - 1
-        ranks = [rank(a << 32 | b, none) for a, b in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < none:
-            i = ranks.index(least)
-            parts[i] = new = self.made[least]
-            del parts[i + 1], ranks[i]
-            if i:
-                ranks[i - 1] = rank(parts[i - 1] << 32 | new, none)
-            if i < len(ranks):
-                ranks[i] = rank(new << 32 | parts[i + 1], none)
-        return parts
-
-    def merge_long(self, parts: list[int]) -> list[int]:
-        """As ``merge``, with all places of the first pair at once: no merge makes a pair that comes earlier in the file."""
-        parts = np.array(parts)
+        self.runs = _Runs()
+
+    def split(self, run: str) -> list[bytes]:
+        """The words of a run in UTF-8."""
+        run = run.lower() if _LATIN.fullmatch(run) else run
+        if _LATIN.fullmatch(run):
+            return [w.encode() for w in _LATIN_WORDS.findall(run)]
+        parts = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(run))
+        return [bytes(map(self.byte.__getitem__, w)) for w, _ in parts]
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place in the file of each pair of symbols, or the number of merges for a pair that never merges."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.order[at], len(self.pairs))
+
+    def encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all runs, and how many each has."""
+        number: dict[bytes | str, int] = {}
+        words, cuts = [], []
+        for run in runs:
+            own = [run] if run[0] == " " else self.split(run)  # marks are set apart by ``cut``
+            words += [number.setdefault(w, len(number)) for w in own]
+            cuts.append(len(own))
+        ids, sizes = self.merge(list(number))
+        starts = np.cumsum(sizes) - sizes
+        words = np.array(words, np.int64)
+        per_run = np.concatenate(([0], np.cumsum(sizes[words])))[np.concatenate(([0], np.cumsum(cuts, dtype=np.int64)))]
+        return gather(ids, starts[words], sizes[words]), np.diff(per_run)
+
+    def merge(self, words: list[bytes | str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words, and how many each has. Short words of like length are merged side by side."""
+        sizes = np.array([len(w) for w in words], np.int64)
+        out: list[np.ndarray] = [np.empty(0, np.int64)] * len(words)
+        short = []
+        for i, word in enumerate(words):
+            if isinstance(word, str):
+                out[i] = np.array([self.special[word[1:]]])
+            elif len(word) > SHORT_WORD:
+                symbols = self.inner[np.frombuffer(word, np.uint8)]
+                symbols[-1] = self.last[word[-1]]
+                out[i] = self.merge_long(symbols)
+            else:
+                short.append(i)
+        short = np.array(short, np.int64)
+        short = short[np.argsort(sizes[short], kind="stable")]
+        pieces, lengths = [np.empty(0, np.int64)], np.zeros(len(words), np.int64)
+        for begin in range(0, len(short), 4096):
+            own = short[begin : begin + 4096]
+            ids, lengths[own] = self.merge_short([words[i] for i in own], sizes[own])
+            pieces.append(ids)
+        rest = np.setdiff1d(np.arange(len(words)), short)
+        lengths[rest] = [len(out[i]) for i in rest]
+        order = np.concatenate((short, rest))
+        starts = np.empty(len(words), np.int64)
+        starts[order] = np.cumsum(lengths[order]) - lengths[order]
+        return gather(np.concatenate((*pieces, *(out[i] for i in rest))), starts, lengths), lengths
+
+    def merge_short(self, words: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row i holds the parts of word i, each at its first byte, and the rank of each part with the next.
+
+        Every round finds the least rank of each row, deletes the boundary there, and
+        refreshes the ranks on both sides.
+        """
+        n, width = len(words), int(sizes[-1])
+        row = np.arange(n)
+        data = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(n, width)
+        parts = self.inner[data]
+        parts[row, sizes - 1] = self.last[data[row, sizes - 1]]
+        parts[np.arange(width) >= sizes[:, None]] = -1
+        none = len(self.pairs)
+        ranks = np.full((n, width), none)
+        at, place = np.nonzero(parts[:, 1:] >= 0)
+        ranks[at, place] = self.rank(parts[at, place], parts[at, place + 1])
+        after = np.tile(np.arange(1, width + 1), (n, 1))  # where the next part begins
+        before = np.tile(np.arange(-1, width - 1), (n, 1))
+        while len(row):
+            i = ranks[row].argmin(axis=1)
+            least = ranks[row, i]
+            go = least < none
+            row, i, least = row[go], i[go], least[go]
+            parts[row, i] = new = self.made[least]
+            gone = after[row, i]
+            parts[row, gone] = -1
+            ranks[row, gone] = none
+            after[row, i] = following = after[row, gone]
+            ranks[row, i] = none
+            some = following < sizes[row]
+            r, f = row[some], following[some]
+            before[r, f] = i[some]
+            ranks[r, i[some]] = self.rank(new[some], parts[r, f])
+            some = i > 0
+            r, f = row[some], before[row[some], i[some]]
+            ranks[r, f] = self.rank(parts[r, f], new[some])
+        left = parts >= 0
+        return parts[left], left.sum(axis=1)
+
+    def merge_long(self, parts: np.ndarray) -> np.ndarray:
+        """One word with all places of its first pair at once: no merge makes a pair that comes earlier in the file."""
         while len(parts) > 1:
-            pairs, which = np.unique(parts[:-1] * (1 << 32) + parts[1:], return_inverse=True)
-            ranks = [self.rank.get(p, len(self.made) - 1) for p in pairs.tolist()]
-            best = int(np.argmin(ranks))
-            if self.made[ranks[best]] < 0:
+            ranks = self.rank(parts[:-1], parts[1:])
+            best = ranks.min()
+            if best == len(self.pairs):
                 break
-            at = np.flatnonzero(which == best)
+            at = np.flatnonzero(ranks == best)
             nth = np.arange(len(at))
             nth -= np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, nth, 0))
             at = at[nth % 2 == 0]  # of places that overlap every other one, from the left
-            parts[at] = self.made[ranks[best]]
+            parts[at] = self.made[best]
             parts = np.delete(parts, at + 1)
-        return parts.tolist()
+        return parts
 
     def cut(self, text: str) -> list[str]:
-        """The runs between white space, with the marks of special tokens apart."""
+        """The runs between white space, in ASCII lower case; marks of special tokens stand apart after a space."""
         if "<|" in text and self.marks.search(text):
-            return [r for x in self.marks.split(text) for r in ([x] if x in self.special else self.cut(x))]
+            return [r for x in self.marks.split(text) for r in ([" " + x] if x in self.special else self.cut(x))]
+        text = text.encode().lower().decode()  # ASCII letters only, so that fewer runs differ
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python alone
             return [r for r in re.split(r"[^\S\x1c-\x1f]+", text) if r]
         return text.split()
@@ -130,17 +216,17 @@ class Vocabulary:
         """Token ids of all texts, and where each text begins and the last one ends."""
         if len(self.runs) > REMEMBERED:
             self.runs.forget(REMEMBERED // 2)
-            self.words.clear()
         look, rows = self.runs.__getitem__, []
         for text in texts:
             runs = self.cut(text)
             rows.append(np.fromiter(map(look, runs), np.int32, len(runs)))
+        if self.runs.new:
+            self.runs.add(*self.encode_runs(self.runs.new))
         at = np.concatenate(rows) if rows else np.empty(0, np.int32)
-        ids, ends = np.array(self.runs.ids), np.array(self.runs.ends)
-        length = ends[at + 1] - ends[at]
-        upto = np.concatenate(([0], np.cumsum(length)))
-        out = ids[np.repeat(ends[at] - upto[:-1], length) + np.arange(upto[-1])]
-        return out, upto[np.cumsum([0, *map(len, rows)])]
+        starts = self.runs.ends[at]
+        sizes = self.runs.ends[at + 1] - starts
+        upto = np.concatenate(([0], np.cumsum(sizes)))
+        return gather(self.runs.ids, starts, sizes).astype(np.int32), upto[np.cumsum([0, *map(len, rows)])]
 
 
 _VOCABULARIES: dict[int, Vocabulary] = {}
