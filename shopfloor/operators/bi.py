@@ -121,7 +121,7 @@ def select_runs(
             cond = cond & (d >= F.lit(lo))
         if hi is not None:
             cond = cond & (d <= F.lit(hi))
-    return facts.where(F.coalesce(cond, F.lit(False)))
+    return facts.where(cond)
 
 
 def cross_filter_events(selected_runs: DataFrame, events: DataFrame) -> DataFrame:

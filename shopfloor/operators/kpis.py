@@ -189,36 +189,85 @@ def bottlenecks(facts: DataFrame, k: int = 2) -> DataFrame:
 def oee_losses_by(facts: DataFrame, keys=("machine_id",)) -> DataFrame:
     """The OEE loss tree: where each group's planned minutes went.
 
-    Over runs with a positive cycle time c: availability loss = planned − run
-    minutes; performance loss = run minutes − ideal minutes of the pieces made
-    (total·c/60); quality loss = ideal minutes of the scrapped pieces
-    ((total − good)·c/60); productive = good·c/60. Sums skip NULL terms, so
-    with complete rows the four parts add up to the planned minutes, and
-    productive / planned is the weighted OEE.
+    Over runs with a positive cycle time c and no missing measure: availability loss =
+    planned - run minutes; performance loss = run minutes - ideal minutes of the pieces
+    made (total*c/60); quality loss = ideal minutes of the scrapped pieces
+    ((total - good)*c/60); productive = good*c/60. The four add up to the planned
+    minutes, and productive / planned is the weighted OEE. Give each run once.
     """
-    c = F.col("ideal_cycle_time_sec").cast("double")
-    ideal = F.col("total_count") * c / F.lit(60.0)
-    scrap = (F.col("total_count") - F.col("good_count")) * c / F.lit(60.0)
-    good = F.col("good_count") * c / F.lit(60.0)
-    used = facts.where(F.col("ideal_cycle_time_sec") > 0)
+    c = F.col("ideal_cycle_time_sec")
+    measures = ("planned_time_min", "run_time_min", "total_count", "good_count")
+    used = facts.where(c > 0).dropna(subset=measures)
     sums = used.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("runs"),
         F.sum("planned_time_min").alias("planned_min"),
         F.sum("run_time_min").alias("_run"),
-        F.sum(ideal).alias("_ideal"),
-        F.sum(scrap).alias("_scrap"),
-        F.sum(good).alias("_good"),
+        F.sum(F.col("total_count") * c).alias("_total"),
+        F.sum(F.col("good_count") * c).alias("_good"),
     )
+    minutes = lambda seconds: seconds / F.lit(60.0)
     return sums.select(
         *keys, "runs", "planned_min",
-        R.r4(F.col("planned_min") - F.col("_run")).alias("availability_loss_min"),
-        R.r4(F.col("_run") - F.col("_ideal")).alias("performance_loss_min"),
-        R.r4(F.col("_scrap")).alias("quality_loss_min"),
-        R.r4(F.col("_good")).alias("productive_min"),
-        R.r4(R.ratio(F.col("_good"), F.col("planned_min"))).alias("oee"),
+        (F.col("planned_min") - F.col("_run")).cast("double").alias("availability_loss_min"),
+        R.r4(minutes(F.col("_run") * 60 - F.col("_total"))).alias("performance_loss_min"),
+        R.r4(minutes(F.col("_total") - F.col("_good"))).alias("quality_loss_min"),
+        R.r4(minutes(F.col("_good"))).alias("productive_min"),
+        R.r4(R.ratio(F.col("_good"), F.col("planned_min") * 60)).alias("oee"),
+    )
+
+
+def oee_subtotals(facts: DataFrame, dims: list[str]) -> DataFrame:
+    """Mean and weighted OEE for every combination of ``dims``, every subtotal and the plant.
+
+    ``level`` names the attributes that a row is grouped by, joined by ``+``, or
+    ``plant``; it tells a total from a missing value. Runs are summed up once per
+    combination, and all totals follow from these sums. The plant row exists on empty
+    input too.
+    """
+    c = F.col("ideal_cycle_time_sec")
+    timed = lambda x: F.sum(F.when(c > 0, x))
+    sums = {
+        "_run": timed(F.col("run_time_min")), "_planned": timed(F.col("planned_time_min")),
+        "_total": timed(F.col("total_count") * c), "_good": timed(F.col("good_count") * c),
+    }
+    fine = facts.groupBy(*dims).agg(
+        F.count(F.lit(1)).alias("runs"), *R.mean_partials(), *(x.alias(n) for n, x in sums.items())
+    )
+    merged = [F.sum("runs").alias("runs"), *R.merge_partials(), *(F.sum(n).alias(n) for n in sums)]
+    level = F.concat_ws("+", *(F.when(F.grouping(d) == 0, d) for d in dims)).alias("level")
+    groups = fine.cube(*dims).agg(level, *merged).where("level <> ''")
+    total = fine.agg(*merged).select(F.lit("plant").alias("level"), "*")
+    rows = groups.unionByName(total, allowMissingColumns=True)
+    run, planned, pieces, good = (F.col(n) for n in sums)
+    return rows.select(
+        "level", *dims, F.coalesce("runs", F.lit(0)).alias("runs"), *R.finish_means(),
+        R.r4(R.ratio(run, planned)).alias("weighted_availability"),
+        R.r4(R.ratio(pieces, run * 60)).alias("weighted_performance"),
+        R.r4(R.ratio(good, pieces)).alias("weighted_quality"),
+        R.r4(R.ratio(good, planned * 60)).alias("weighted_oee"),
     )
 
 
+def availability_trend(runs: DataFrame) -> DataFrame:
+    """Availability per machine and week (from Monday), and its change from the calendar week before.
+
+    Minutes are summed over runs that have both planned and run time. NULL machines
+    and dates form groups of their own; ``change`` is NULL without a week just before.
+    """
+    both = F.col("run_time_min").isNotNull() & F.col("planned_time_min").isNotNull()
+    minutes = lambda name: F.coalesce(F.sum(F.when(both, F.col(name))), F.lit(0))
+    weeks = runs.groupBy(
+        "machine_id", F.date_trunc("week", "production_date").cast("date").alias("week_start")
+    ).agg(
+        F.count(F.lit(1)).alias("runs"),
+        minutes("run_time_min").alias("run_minutes"), minutes("planned_time_min").alias("planned_minutes"),
+    ).withColumn("availability", R.availability(F.col("run_minutes"), F.col("planned_minutes")))
+    order = Window.partitionBy("machine_id").orderBy("week_start")
+    follows = F.lag("week_start").over(order) == F.date_sub("week_start", 7)
+    change = F.when(follows, R.r4(F.col("availability") - F.lag("availability").over(order)))
+    return weeks.withColumn("change", change)
+
+
 def oee_distribution(facts: DataFrame, keys=(), band: float = 0.1) -> DataFrame:
     """Runs per OEE band (lower bound ``oee_band``) within each group of ``keys``.
 

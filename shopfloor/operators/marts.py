@@ -141,11 +141,23 @@ def with_cycle_time(runs: DataFrame, machines: DataFrame, extra=()) -> DataFrame
     A run whose machine id matches no row keeps one row with NULL cycle time; a
     machine id listed twice gives two rows. This is the grain of the run fact.
     ``extra`` names further machine columns taken from the same matching row.
+
+    The join's key is the machine id, or for a missing id a value that no machine has
+    and that differs from run to run. So runs without a machine spread over all tasks,
+    and a later grouping by machine id sums up within the tasks before it shuffles.
     """
     m = machines.where(F.col("machine_id").isNotNull()).select(
         F.col("machine_id").alias("_m_id"), "ideal_cycle_time_sec", *extra
     )
-    return runs.join(m, runs["machine_id"] == m["_m_id"], "left").drop("_m_id")
+    nowhere = F.concat(F.lit("\0"), F.xxhash64("run_id").cast("string"))
+    keyed = runs.withColumn("_m_key", F.coalesce("machine_id", nowhere))
+    return keyed.join(m, F.col("_m_key") == F.col("_m_id"), "left").drop("_m_key", "_m_id")
+
+
+def one_cycle_time(machines: DataFrame) -> DataFrame:
+    """One row per machine id: re-registered machines have their shortest positive cycle time."""
+    c = F.col("ideal_cycle_time_sec")
+    return machines.groupBy("machine_id").agg(F.min(F.when(c > 0, c)).alias("ideal_cycle_time_sec"))
 
 
 def with_ratios(df: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Merging corrected batches into the facts by key.
-
-A merge removes every target row whose key occurs in the batch and adds
-every batch row, so merging the same batch twice gives the same fact.
-"""
+"""What a batch of corrected events changes in the run fact."""
 
 from __future__ import annotations
 
@@ -10,32 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators import marts as M
-from shopfloor.schemas import MARTS, columns
-
-
-def merge_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Target rows whose ``key`` is not in the batch, plus all batch rows."""
-    ids = batch.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    kept = target.join(ids, target[key] == ids["_key"], "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
-
-
-def merge_runs(
-    fact: DataFrame, batch_runs: DataFrame, machines: DataFrame, events: DataFrame,
-    reasons: DataFrame,
-) -> DataFrame:
-    """Merge corrected production runs into the run fact by ``run_id``.
-
-    Batch rows are scored exactly as the fact is built (machine match,
-    downtime totals, ratios) before they replace the rows of their runs.
-    """
-    scored = M.fct_production(batch_runs, machines, events, reasons)
-    return merge_by_key(fact, scored, "run_id").select(*columns(MARTS["fct_production"]))
-
-
-def merge_events(fact: DataFrame, batch_events: DataFrame) -> DataFrame:
-    """Merge corrected downtime events into the event fact by ``event_id``."""
-    return merge_by_key(fact, M.fct_downtime(batch_events), "event_id")
 
 
 def touched_runs(old_events: DataFrame, batch_events: DataFrame) -> DataFrame:

@@ -65,13 +65,7 @@ def _replace_months(
     """
     path = table_path(warehouse, MART_LAYER, name)
     frozen = content.select(*columns(_schema(name))).checkpoint(eager=True)
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(conf)
-    spark.conf.set(conf, "dynamic")
-    try:
-        frozen.write.mode("overwrite").partitionBy(MONTH).parquet(path)
-    finally:
-        spark.conf.set(conf, before)
+    frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
     present = {r[MONTH] for r in frozen.select(MONTH).distinct().collect()}
     for month in months:
         folder = f"{path}/{_partition_folder(month)}"
@@ -120,17 +114,19 @@ def upsert_events(
 ) -> DataFrame:
     """Merge corrected events into the event fact and refresh the touched runs' downtime.
 
-    The touched run ids are taken before the event fact changes and kept in a
-    checkpoint; the run fact's downtime totals are then recomputed from the
-    merged events for those runs only, in the months that hold them.
+    The run fact is published first, with totals from the events as they will be after
+    the merge, and the event fact last. A run stopped in between leaves the old events,
+    so the next one finds the same touched runs and completes both.
     """
     shared_root(spark)
     old = read_fact(spark, warehouse, "fct_downtime")
     touched = merge.touched_runs(old, batch_events).checkpoint(eager=True)
-    _merge_months(spark, warehouse, "fct_downtime", M.fct_downtime(batch_events), "event_id")
-    events = read_fact(spark, warehouse, "fct_downtime")
+    batch = M.fct_downtime(batch_events)
+    kept = old.drop(MONTH).join(batch.where("event_id is not null").select("event_id"), "event_id", "left_anti")
+    merged = kept.select(*batch.columns).unionByName(batch)
     runs = read_fact(spark, warehouse, "fct_production")
     hit = runs.join(touched, "run_id", "left_semi").drop(MONTH)
-    refreshed = merge.refresh_run_downtime(hit, events, touched, reasons)
+    refreshed = merge.refresh_run_downtime(hit, merged, touched, reasons)
     _merge_months(spark, warehouse, "fct_production", refreshed, "run_id")
-    return events.select(*columns(MARTS["fct_downtime"]))
+    _merge_months(spark, warehouse, "fct_downtime", batch, "event_id")
+    return read_fact(spark, warehouse, "fct_downtime").select(*columns(MARTS["fct_downtime"]))

@@ -185,6 +185,18 @@ def oee_by_shift_line(spark, folder):
     return Tables(spark, folder).oee_by_wide(["production_line", "shift_id"])
 
 
+def oee_subtotals(spark, folder):
+    """Mean and weighted OEE by line, shift and month with every subtotal up to the plant."""
+    facts = Tables(spark, folder).line_scores()
+    month = cal.year_month(F.col("production_date"))
+    return kpis.oee_subtotals(facts.withColumn("year_month", month), ["production_line", "shift_id", "year_month"])
+
+
+def machine_availability_trend(spark, folder):
+    """Weekly availability per machine and its change from the week before."""
+    return kpis.availability_trend(Tables(spark, folder).runs)
+
+
 def oee_by_operator(spark, folder):
     """Mean ratios per operator of the run."""
     return kpis.oee_by(Tables(spark, folder).scores(), ["operator_id"])
@@ -224,12 +236,13 @@ def oee_weighted_by_machine(spark, folder):
 
 def oee_losses_by_machine(spark, folder):
     """Planned minutes per machine split into the three OEE losses and productive time."""
-    return kpis.oee_losses_by(Tables(spark, folder).scores(), ["machine_id"])
+    t = Tables(spark, folder)
+    return kpis.oee_losses_by(M.with_cycle_time(t.runs, M.one_cycle_time(t.machines)), ["machine_id"])
 
 
 def oee_distribution_by_line(spark, folder):
     """Runs per ten-point OEE band within each production line (the dashboard histogram)."""
-    return kpis.oee_distribution(Tables(spark, folder).wide_scores(), ["production_line"])
+    return kpis.oee_distribution(Tables(spark, folder).line_scores(), ["production_line"])
 
 
 def bottlenecks(spark, folder):
@@ -318,10 +331,10 @@ def downtime_by_category_month(spark, folder):
     return downtime.downtime_by_category_month(t.events, t.reasons)
 
 
-def downtime_by_shift(spark, folder):
-    """Stops and planned, unplanned and unclassified minutes per shift of the run."""
+def downtime_by_shift_category(spark, folder):
+    """Planned, unplanned and unclassified stop minutes per shift of the run."""
     t = Tables(spark, folder)
-    return downtime.downtime_by_shift(bi.downtime_wide(t.events, t.reasons, t.runs))
+    return downtime.downtime_by_shift_category(t.events, t.reasons, t.runs)
 
 
 def reason_monthly_trend(spark, folder):

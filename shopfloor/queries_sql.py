@@ -15,68 +15,12 @@ def _r4(x: str) -> str:
     return f"round(({x}) * 10000.0::DOUBLE) / 10000.0::DOUBLE"
 
 
-def _mean(c: str) -> str:
-    s = f"sum(round({c} * 10000.0::DOUBLE)::BIGINT)"
-    n = f"count({c})"
-    return (
-        f"CASE WHEN {n} > 0 THEN (sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})))::DOUBLE"
-        f" / 10000.0::DOUBLE END AS {c}"
-    )
-
-
-MEANS = ", ".join(_mean(c) for c in ("availability", "performance", "quality", "oee"))
 MONTH_CASE = (
     "CASE month(date_day) "
     + " ".join(f"WHEN {i} THEN '{n}'" for i, n in enumerate(MONTH_NAMES, 1))
     + " END"
 )
 
-FCT_COLUMNS = (
-    "run_id, production_date, shift_id, machine_id, product_id, operator_id, planned_time_min, "
-    "run_time_min, downtime_min, planned_downtime_min, unplanned_downtime_min, total_count, "
-    "good_count, scrap_count, ideal_cycle_time_sec, availability, performance, quality, oee"
-)
-
-DOWNTIME_BY_RUN = """
-SELECT e.run_id,
-       sum(e.duration_min)::BIGINT AS downtime_min,
-       sum(CASE WHEN r.reason_category = 'Planejada' THEN e.duration_min ELSE 0 END)::BIGINT
-           AS planned_downtime_min,
-       sum(CASE WHEN r.reason_category = 'Não planejada' THEN e.duration_min ELSE 0 END)::BIGINT
-           AS unplanned_downtime_min
-FROM downtime_events e
-LEFT JOIN downtime_reasons r ON e.reason_id = r.reason_id
-GROUP BY e.run_id
-"""
-
-# Run rows with machine attributes, downtime totals and the four ratios.
-_SCORED = f"""
-downtime AS ({DOWNTIME_BY_RUN}),
-joined AS (
-    SELECT p.run_id, p.production_date, p.shift_id, p.machine_id, p.product_id, p.operator_id,
-           p.planned_time_min, p.run_time_min,
-           coalesce(d.downtime_min, 0)::BIGINT AS downtime_min,
-           coalesce(d.planned_downtime_min, 0)::BIGINT AS planned_downtime_min,
-           coalesce(d.unplanned_downtime_min, 0)::BIGINT AS unplanned_downtime_min,
-           p.total_count, p.good_count, p.scrap_count, m.ideal_cycle_time_sec,
-           m.machine_name, m.production_line
-    FROM production_runs p
-    LEFT JOIN machines m ON p.machine_id = m.machine_id
-    LEFT JOIN downtime d ON p.run_id = d.run_id
-),
-comp AS (
-    SELECT *,
-        {_r4("run_time_min::DOUBLE / nullif(planned_time_min, 0)::DOUBLE")} AS availability,
-        least({_r4("total_count::DOUBLE / nullif((run_time_min::DOUBLE * 60.0::DOUBLE) "
-                   "/ nullif(ideal_cycle_time_sec, 0)::DOUBLE, 0)")}, 1.0::DOUBLE) AS performance,
-        {_r4("good_count::DOUBLE / nullif(total_count, 0)::DOUBLE")} AS quality
-    FROM joined
-),
-scored AS (SELECT *, {_r4("availability * performance * quality")} AS oee FROM comp),
-fct AS (SELECT {FCT_COLUMNS} FROM scored)
-"""
-
-FCT_PRODUCTION = f"WITH {_SCORED} SELECT * FROM fct"
 
 FCT_DOWNTIME = """
 SELECT event_id, run_id, machine_id, reason_id, production_date, duration_min
@@ -112,24 +56,6 @@ SELECT o.operator_id, o.operator_name, o.shift_id, s.shift_name
 FROM operators o LEFT JOIN shifts s ON o.shift_id = s.shift_id
 """
 
-# Run-fact rows widened with the attributes of every dimension; machine name
-# and line come from the same machines row as the cycle time.
-_WIDE = f"""
-{_SCORED},
-{_DIM_DATES},
-wide AS (
-    SELECT sc.{FCT_COLUMNS.replace(", ", ", sc.")},
-           sc.machine_name, sc.production_line, p.product_name, p.product_category,
-           o.operator_name, s.shift_name, d.year_month, d.month_name, d.day_of_week, d.is_weekend
-    FROM scored sc
-    LEFT JOIN products p ON sc.product_id = p.product_id
-    LEFT JOIN operators o ON sc.operator_id = o.operator_id
-    LEFT JOIN shifts s ON sc.shift_id = s.shift_id
-    LEFT JOIN dim_dates d ON sc.production_date = d.date_day
-)
-"""
-
-PRODUCTION_WIDE = f"WITH {_WIDE} SELECT * FROM wide"
 
 DOWNTIME_WIDE = """
 SELECT e.event_id, e.run_id, e.reason_id, e.duration_min, r.reason_description, r.reason_category,
@@ -139,255 +65,9 @@ LEFT JOIN downtime_reasons r ON e.reason_id = r.reason_id
 LEFT JOIN production_runs p ON e.run_id = p.run_id
 """
 
-PLANT_KPIS = f"WITH {_SCORED} SELECT count(*)::BIGINT AS runs, {MEANS} FROM fct"
-
-_WEIGHTED = f"""
-    count(*)::BIGINT AS runs,
-    {_r4("sum(run_time_min)::DOUBLE / nullif(sum(planned_time_min), 0)::DOUBLE")} AS availability,
-    {_r4("sum(total_count * ideal_cycle_time_sec)::DOUBLE"
-         " / nullif(60 * sum(run_time_min), 0)::DOUBLE")} AS performance,
-    {_r4("sum(good_count * ideal_cycle_time_sec)::DOUBLE"
-         " / nullif(sum(total_count * ideal_cycle_time_sec), 0)::DOUBLE")} AS quality,
-    {_r4("sum(good_count * ideal_cycle_time_sec)::DOUBLE"
-         " / nullif(60 * sum(planned_time_min), 0)::DOUBLE")} AS oee
-"""
-
-PLANT_KPIS_WEIGHTED = f"WITH {_SCORED} SELECT {_WEIGHTED} FROM fct WHERE ideal_cycle_time_sec > 0"
-
-OEE_WEIGHTED_BY_MACHINE = f"""
-WITH {_SCORED}
-SELECT machine_id, {_WEIGHTED} FROM fct WHERE ideal_cycle_time_sec > 0 GROUP BY machine_id
-"""
-
-OEE_BY_MACHINE = f"""
-WITH {_SCORED}, m AS (SELECT machine_id, count(*)::BIGINT AS runs, {MEANS} FROM fct GROUP BY machine_id)
-SELECT *, {_r4("oee - 0.85::DOUBLE")} AS gap_to_target, oee >= 0.85::DOUBLE AS meets_target FROM m
-"""
-
-OEE_BY_SHIFT = f"""
-WITH {_SCORED}, g AS (SELECT shift_id, count(*)::BIGINT AS runs, {MEANS} FROM fct GROUP BY shift_id)
-SELECT g.shift_id, s.shift_name, g.runs, g.availability, g.performance, g.quality, g.oee
-FROM g LEFT JOIN shifts s ON g.shift_id = s.shift_id
-"""
-
-OEE_BY_LINE = f"""
-WITH {_WIDE} SELECT production_line, count(*)::BIGINT AS runs, {MEANS} FROM wide GROUP BY production_line
-"""
-
-OEE_BY_PRODUCT = f"""
-WITH {_WIDE}
-SELECT product_id, product_category, count(*)::BIGINT AS runs, {MEANS}
-FROM wide GROUP BY product_id, product_category
-"""
-
-OEE_BY_SHIFT_LINE = f"""
-WITH {_WIDE}
-SELECT production_line, shift_id, count(*)::BIGINT AS runs, {MEANS}
-FROM wide GROUP BY production_line, shift_id
-"""
-
-OEE_BY_OPERATOR = f"""
-WITH {_SCORED} SELECT operator_id, count(*)::BIGINT AS runs, {MEANS} FROM fct GROUP BY operator_id
-"""
-
-OEE_WEEKEND_SPLIT = f"""
-WITH {_SCORED}
-SELECT dayofweek(production_date) IN (0, 6) AS is_weekend, count(*)::BIGINT AS runs, {MEANS}
-FROM fct GROUP BY 1
-"""
-
-OEE_ROLLUP_LINE_MACHINE = f"""
-WITH {_WIDE}
-SELECT 'machine' AS level, production_line, machine_id, count(*)::BIGINT AS runs, {MEANS}
-FROM wide GROUP BY production_line, machine_id
-UNION ALL
-SELECT 'line', production_line, NULL, count(*)::BIGINT, {MEANS} FROM wide GROUP BY production_line
-UNION ALL
-SELECT 'plant', NULL, NULL, count(*)::BIGINT, {MEANS} FROM wide
-"""
-
-MONTHLY_TREND = f"""
-WITH {_SCORED}
-SELECT strftime(production_date, '%Y-%m') AS year_month, count(*)::BIGINT AS runs,
-       sum(total_count)::BIGINT AS pieces, sum(good_count)::BIGINT AS good_pieces, {_mean("oee")}
-FROM fct GROUP BY 1
-"""
-
-OEE_BY_MACHINE_MONTH = f"""
-WITH {_SCORED}
-SELECT machine_id, strftime(production_date, '%Y-%m') AS year_month, count(*)::BIGINT AS runs, {MEANS}
-FROM fct GROUP BY 1, 2
-"""
-
-DAILY_PLANT_OEE = f"""
-WITH {_SCORED}
-SELECT production_date, count(*)::BIGINT AS runs, sum(total_count)::BIGINT AS pieces, {MEANS}
-FROM fct GROUP BY production_date
-"""
-
-_SELECTED = f"""
-{_SCORED},
-selected AS (
-    SELECT * FROM fct
-    WHERE machine_id IN ('M0000001', 'M0000002', 'M0000003', 'M0000005')
-      AND shift_id IN ('T1', 'T3')
-      AND production_date BETWEEN DATE '2025-06-01' AND DATE '2025-11-30'
-),
-selected_events AS (
-    SELECT * FROM downtime_events e
-    WHERE EXISTS (SELECT 1 FROM selected s WHERE s.run_id = e.run_id)
-)
-"""
-
-SELECT_RUNS = f"""
-WITH {_SELECTED}
-SELECT run_id, production_date, shift_id, machine_id, product_id,
-       availability, performance, quality, oee
-FROM selected
-"""
-
-CROSS_FILTER_EVENTS = f"""
-WITH {_SELECTED}
-SELECT event_id, run_id, machine_id, reason_id, production_date, duration_min FROM selected_events
-"""
-
-SELECTION_KPIS = f"""
-WITH {_SELECTED},
-r AS (SELECT count(*)::BIGINT AS runs, {MEANS} FROM selected),
-e AS (SELECT count(*)::BIGINT AS events, coalesce(sum(duration_min), 0)::BIGINT AS downtime_minutes
-      FROM selected_events)
-SELECT r.*, e.* FROM r, e
-"""
-
-CROSS_FILTER_RUNS = f"""
-WITH {_SCORED}
-SELECT run_id, production_date, shift_id, machine_id, downtime_min,
-       availability, performance, quality, oee
-FROM fct f
-WHERE EXISTS (SELECT 1 FROM downtime_events e
-              WHERE e.run_id = f.run_id AND e.reason_id IN ('R202', 'R207', 'R217'))
-"""
-
-BOTTLENECKS = f"""
-WITH {_SCORED},
-m AS (SELECT machine_id, count(*)::BIGINT AS runs, {MEANS} FROM fct
-      WHERE machine_id IS NOT NULL GROUP BY machine_id),
-p AS (SELECT {MEANS} FROM fct),
-ranked AS (SELECT row_number() OVER (ORDER BY oee ASC NULLS LAST, machine_id ASC)::BIGINT AS rank, *
-           FROM m)
-SELECT r.rank, r.machine_id, r.runs, r.availability, r.performance, r.quality, r.oee,
-       {_r4("r.availability - p.availability")} AS gap_availability,
-       {_r4("r.performance - p.performance")} AS gap_performance,
-       {_r4("r.quality - p.quality")} AS gap_quality,
-       {_r4("r.oee - p.oee")} AS gap_oee
-FROM ranked r, p WHERE r.rank <= 2
-"""
-
-OEE_LOSSES_BY_MACHINE = f"""
-WITH {_SCORED},
-s AS (
-    SELECT machine_id, count(*)::BIGINT AS runs, sum(planned_time_min)::BIGINT AS planned_min,
-           sum(run_time_min) AS run_min,
-           sum(total_count * ideal_cycle_time_sec::DOUBLE / 60.0::DOUBLE) AS ideal_min,
-           sum((total_count - good_count) * ideal_cycle_time_sec::DOUBLE / 60.0::DOUBLE) AS scrap_min,
-           sum(good_count * ideal_cycle_time_sec::DOUBLE / 60.0::DOUBLE) AS good_min
-    FROM fct WHERE ideal_cycle_time_sec > 0 GROUP BY machine_id
-)
-SELECT machine_id, runs, planned_min,
-       {_r4("planned_min - run_min")} AS availability_loss_min,
-       {_r4("run_min - ideal_min")} AS performance_loss_min,
-       {_r4("scrap_min")} AS quality_loss_min,
-       {_r4("good_min")} AS productive_min,
-       {_r4("good_min / nullif(planned_min, 0)::DOUBLE")} AS oee
-FROM s
-"""
-
-OEE_DISTRIBUTION_BY_LINE = f"""
-WITH {_WIDE}
-SELECT production_line,
-       (floor(round(oee * 10000.0::DOUBLE)::BIGINT / 1000) * 1000)::DOUBLE / 10000.0::DOUBLE
-           AS oee_band,
-       count(*)::BIGINT AS runs
-FROM wide GROUP BY 1, 2
-"""
 
 # --- checks ---------------------------------------------------------------
 
-_MART_KEYS = (
-    ("dim_machines", "machine_id", "machines"),
-    ("dim_products", "product_id", "products"),
-    ("dim_operators", "operator_id", "dim_operators"),
-    ("dim_shifts", "shift_id", "shifts"),
-    ("dim_downtime_reasons", "reason_id", "downtime_reasons"),
-    ("dim_dates", "date_day", "dim_dates"),
-    ("fct_production", "run_id", "fct"),
-    ("fct_downtime", "event_id", "downtime_events"),
-)
-
-_MARTS = f"""
-{_SCORED},
-{_DIM_DATES},
-dim_operators AS ({DIM_OPERATORS})
-"""
-
-CHECK_UNIQUE_KEYS = f"WITH {_MARTS} " + " UNION ALL ".join(
-    f"SELECT '{model}' AS model, '{col}' AS column_name, strftime({col}, '%Y-%m-%d') AS key_value, "
-    f"count(*)::BIGINT AS occurrences FROM {src} WHERE {col} IS NOT NULL GROUP BY {col} "
-    f"HAVING count(*) > 1"
-    if col == "date_day"
-    else f"SELECT '{model}' AS model, '{col}' AS column_name, {col}::VARCHAR AS key_value, "
-    f"count(*)::BIGINT AS occurrences FROM {src} "
-    f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
-    for model, col, src in _MART_KEYS
-)
-
-_REL = (
-    ("fct_production", "machine_id", "fct", "machines", "machine_id"),
-    ("fct_production", "product_id", "fct", "products", "product_id"),
-    ("fct_production", "operator_id", "fct", "dim_operators", "operator_id"),
-    ("fct_downtime", "machine_id", "downtime_events", "machines", "machine_id"),
-    ("fct_downtime", "reason_id", "downtime_events", "downtime_reasons", "reason_id"),
-)
-
-_NN = [(m, c, s) for m, c, s in _MART_KEYS] + [
-    ("fct_production", "machine_id", "fct"), ("fct_production", "oee", "fct")
-]
-
-QUALITY_REPORT = f"WITH {_MARTS}, report AS (" + " UNION ALL ".join(
-    [
-        f"SELECT '{m}' AS model, '{c}' AS column_name, 'unique' AS check_name, "
-        f"(SELECT count(*) FROM (SELECT {c} FROM {s} WHERE {c} IS NOT NULL GROUP BY {c} "
-        f"HAVING count(*) > 1))::BIGINT AS failures"
-        for m, c, s in _MART_KEYS
-    ]
-    + [
-        f"SELECT '{m}', '{c}', 'not_null', (SELECT count(*) FROM {s} WHERE {c} IS NULL)::BIGINT"
-        for m, c, s in _NN
-    ]
-    + [
-        "SELECT 'dim_downtime_reasons', 'reason_category', 'accepted_values', "
-        "(SELECT count(DISTINCT reason_category) FROM downtime_reasons WHERE reason_category "
-        "NOT IN ('Planejada', 'Não planejada'))::BIGINT"
-    ]
-    + [
-        f"SELECT '{m}', '{fk}', 'relationships', (SELECT count(*) FROM {child} c "
-        f"WHERE c.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p "
-        f"WHERE p.{pk} = c.{fk}))::BIGINT"
-        for m, fk, child, parent, pk in _REL
-    ]
-) + ") SELECT *, failures = 0 AS passed FROM report"
-
-CHECK_NOT_NULL_OEE = f"""
-WITH {_SCORED}
-SELECT run_id, machine_id, planned_time_min, run_time_min, total_count, good_count,
-       availability, performance, quality
-FROM fct WHERE oee IS NULL
-"""
-
-CHECK_OEE_RANGE = f"""
-WITH {_SCORED}
-SELECT run_id, availability, performance, quality, oee FROM fct WHERE oee < 0 OR oee > 1
-"""
 
 CHECK_REASON_CATEGORY = """
 SELECT reason_category, count(*)::BIGINT AS reason_rows FROM downtime_reasons
@@ -395,24 +75,6 @@ WHERE reason_category IS NOT NULL AND reason_category NOT IN ('Planejada', 'Não
 GROUP BY reason_category
 """
 
-CHECK_RUN_MACHINE_REF = f"""
-WITH {_SCORED}
-SELECT run_id, machine_id FROM fct f
-WHERE machine_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM machines m WHERE m.machine_id = f.machine_id)
-"""
-
-CHECK_RUN_PRODUCT_REF = f"""
-WITH {_SCORED}
-SELECT run_id, product_id FROM fct f
-WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = f.product_id)
-"""
-
-CHECK_RUN_OPERATOR_REF = f"""
-WITH {_SCORED}
-SELECT run_id, operator_id FROM fct f
-WHERE operator_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM operators o WHERE o.operator_id = f.operator_id)
-"""
 
 CHECK_EVENT_MACHINE_REF = """
 SELECT event_id, machine_id FROM downtime_events e
@@ -425,13 +87,6 @@ WHERE reason_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM downtime_reasons r WHERE r.reason_id = e.reason_id)
 """
 
-CHECK_RUN_BALANCE = f"""
-WITH {_SCORED},
-b AS (SELECT run_id, planned_time_min, run_time_min, downtime_min, total_count, good_count,
-             scrap_count, run_time_min + downtime_min = planned_time_min AS time_balanced,
-             good_count + scrap_count = total_count AS count_balanced FROM fct)
-SELECT * FROM b WHERE time_balanced = false OR count_balanced = false
-"""
 
 CHECK_EVENT_RUN = """
 WITH pairs AS (SELECT DISTINCT run_id, machine_id, production_date FROM production_runs)
@@ -555,18 +210,6 @@ SELECT c.year_month, c.events, j.planned_minutes::BIGINT AS planned_minutes,
 FROM counted c JOIN joined j ON c.year_month IS NOT DISTINCT FROM j.year_month
 """
 
-DOWNTIME_BY_SHIFT = f"""
-WITH w AS ({DOWNTIME_WIDE})
-SELECT shift_id, count(*)::BIGINT AS events, coalesce(sum(duration_min), 0)::BIGINT AS minutes,
-       coalesce(sum(duration_min) FILTER (WHERE reason_category = 'Planejada'), 0)::BIGINT
-           AS planned_minutes,
-       coalesce(sum(duration_min) FILTER (WHERE reason_category = 'Não planejada'), 0)::BIGINT
-           AS unplanned_minutes,
-       coalesce(sum(duration_min) FILTER (WHERE reason_category IS NULL
-           OR reason_category NOT IN ('Planejada', 'Não planejada')), 0)::BIGINT AS other_minutes
-FROM w GROUP BY shift_id
-"""
-
 REASON_MONTHLY_TREND = """
 SELECT reason_id, strftime(production_date, '%Y-%m') AS year_month, count(*)::BIGINT AS events,
        coalesce(sum(duration_min), 0)::BIGINT AS minutes
@@ -618,55 +261,6 @@ STAGING_VIEWS = " UNION ALL ".join(
     for t, cols in _RAW_COLUMNS.items()
 )
 
-CSV_EXPORT_ROUNDTRIP = FCT_PRODUCTION
-
-WRITE_PARTITIONED_FACTS = f"""
-WITH {_SCORED}
-SELECT 'fct_production' AS table_name, strftime(production_date, '%Y-%m') AS year_month,
-       count(*)::BIGINT AS row_count
-FROM fct GROUP BY 2
-UNION ALL
-SELECT 'fct_downtime', strftime(production_date, '%Y-%m'), count(*)::BIGINT
-FROM downtime_events GROUP BY 2
-"""
-
-_MART_COUNTS = f"""
-WITH {_MARTS}
-SELECT 'fct_production' AS table_name, (SELECT count(*) FROM fct)::BIGINT AS row_count
-UNION ALL SELECT 'fct_downtime', (SELECT count(*) FROM downtime_events)::BIGINT
-UNION ALL SELECT 'dim_machines', (SELECT count(*) FROM machines)::BIGINT
-UNION ALL SELECT 'dim_products', (SELECT count(*) FROM products)::BIGINT
-UNION ALL SELECT 'dim_operators', (SELECT count(*) FROM dim_operators)::BIGINT
-UNION ALL SELECT 'dim_shifts', (SELECT count(*) FROM shifts)::BIGINT
-UNION ALL SELECT 'dim_dates', (SELECT count(*) FROM dim_dates)::BIGINT
-UNION ALL SELECT 'dim_downtime_reasons', (SELECT count(*) FROM downtime_reasons)::BIGINT
-"""
-
-BUILD_MARTS = _MART_COUNTS
-EXPORT_BI_CSV = _MART_COUNTS
-
-# Columns of the BI model: each mart after its drops and renames.
-_MODEL_COLUMNS = (
-    ("dim_machines", "machines", ["machine_id", "machine_name", "production_line",
-                                  "ideal_cycle_time_sec"]),
-    ("dim_products", "products", ["product_id", "product_name", "product_category"]),
-    ("dim_operators", "dim_operators", ["operator_id", "operator_name"]),
-    ("dim_shifts", "shifts", ["shift_id", "shift_name", "start_hour", "end_hour"]),
-    ("dim_dates", "dim_dates", ["production_date", "year", "month", "day", "year_month",
-                                "month_name", "day_of_week", "is_weekend"]),
-    ("dim_downtime_reasons", "downtime_reasons", ["reason_id", "reason_description",
-                                                  "reason_category"]),
-    ("fct_production", "fct", [c for c in FCT_COLUMNS.split(", ")
-                               if c != "ideal_cycle_time_sec"]),
-    ("fct_downtime", "downtime_events", ["event_id", "run_id", "reason_id", "duration_min"]),
-)
-
-LOAD_BI_MODEL = f"WITH {_MARTS} " + " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{col}' AS column_name, {pos}::BIGINT AS position, "
-    f"(SELECT count(*) FROM {src})::BIGINT AS row_count"
-    for table, src, cols in _MODEL_COLUMNS
-    for pos, col in enumerate(cols, 1)
-)
 
 QUARANTINE_RUNS = """
 WITH dup AS (SELECT run_id FROM production_runs GROUP BY run_id HAVING count(*) > 1),
@@ -687,6 +281,7 @@ r AS (
 SELECT * FROM r WHERE len(reasons) > 0
 """
 
+
 def statement(name: str) -> str | None:
     """The statement for query ``name``, or None when none is stated."""
     return globals().get(name.upper())

@@ -29,11 +29,19 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isFile() and name.endswith(suffix) and not name.startswith((".", "_")):
+        if st.isFile() and name.endswith(suffix):
             out.append(st.getPath().toString())
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
 
+def copy(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a file; the folder of ``dst`` is created when missing."""
+    fs, s = _fs(spark, src)
+    to, d = _fs(spark, dst)
+    util = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
+    util.copy(fs, s, to, d, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def status(spark: SparkSession, path: str) -> tuple[int, int]:
     """(size in bytes, modification time in ms) of a file."""
     fs, p = _fs(spark, path)

@@ -5,9 +5,13 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from shopfloor import queries as Q
-from shopfloor.operators import checks, merge
+from shopfloor.operators import checks
 from shopfloor.operators import marts as M
+from shopfloor.plans import upserts
+from shopfloor.sources.workspace import fresh_folder
 from tests.conftest import raw_tables, rows_of, sf_dir
 
 
@@ -54,37 +58,57 @@ def test_quarantine_and_clean_make_the_input(spark):
     assert bad.count() > 0
 
 
-def test_merges_are_idempotent(spark):
-    t = raw_tables(spark, sf_dir("odd"))
-    fact = M.fct_downtime(t["downtime_events"])
-    batch = t["downtime_events"].where("production_date >= '2026-06-01'").selectExpr(
-        "event_id", "run_id", "machine_id", "production_date", "reason_id",
-        "duration_min + 1 AS duration_min",
+def _batch(rows):
+    """Half of the latest events, moved to another run and one minute longer, and some events of runs that keep theirs."""
+    return rows.where("production_date >= '2026-06-01'").selectExpr(
+        "event_id", "if(hash(event_id) % 2 = 0, 'RUN00000000007', run_id) AS run_id", "machine_id",
+        "production_date", "reason_id", "duration_min + 1 AS duration_min",
     )
-    once = merge.merge_events(fact, batch)
-    twice = merge.merge_events(once, batch)
-    assert _multiset(once) == _multiset(twice)
-    runs = M.fct_production(t["production_runs"], t["machines"], t["downtime_events"],
-                            t["downtime_reasons"])
-    rbatch = t["production_runs"].where("production_date >= '2026-06-01'")
-    r1 = merge.merge_runs(runs, rbatch, t["machines"], t["downtime_events"], t["downtime_reasons"])
-    r2 = merge.merge_runs(r1, rbatch, t["machines"], t["downtime_events"], t["downtime_reasons"])
-    assert _multiset(r1) == _multiset(r2)
 
 
-def test_refresh_of_touched_runs_matches_a_rebuild(spark):
+def test_event_upsert_equals_a_rebuild_even_after_a_stop(spark, monkeypatch):
     t = raw_tables(spark, sf_dir("odd"))
-    ev = t["downtime_events"]
-    batch = ev.where("production_date >= '2026-06-01'").selectExpr(
-        "event_id", "run_id", "machine_id", "production_date", "reason_id",
-        "duration_min + 1 AS duration_min",
-    )
-    merged = merge.merge_events(M.fct_downtime(ev), batch)
-    runs = M.fct_production(t["production_runs"], t["machines"], ev, t["downtime_reasons"])
-    touched = merge.touched_runs(M.fct_downtime(ev), batch)
-    refreshed = merge.refresh_run_downtime(runs, merged, touched, t["downtime_reasons"])
-    rebuilt = M.fct_production(t["production_runs"], t["machines"], merged, t["downtime_reasons"])
-    assert _multiset(refreshed) == _multiset(rebuilt)
+    ev, reasons = t["downtime_events"], t["downtime_reasons"]
+    warehouse = fresh_folder(spark, "upserts")
+    build = lambda events: M.fct_production(t["production_runs"], t["machines"], events, reasons)
+    upserts.write_fact(M.fct_downtime(ev), warehouse, "fct_downtime")
+    upserts.write_fact(build(ev), warehouse, "fct_production")
+    batch = _batch(ev)
+
+    merge_months = upserts._merge_months
+
+    def stop_at_events(spark, warehouse, name, rows, key):
+        if name == "fct_downtime":
+            raise KeyboardInterrupt
+        merge_months(spark, warehouse, name, rows, key)
+
+    monkeypatch.setattr(upserts, "_merge_months", stop_at_events)
+    with pytest.raises(KeyboardInterrupt):
+        upserts.upsert_events(spark, warehouse, batch, reasons)
+    monkeypatch.undo()
+    once = _multiset(upserts.upsert_events(spark, warehouse, batch, reasons))
+    kept = M.fct_downtime(ev).join(batch.select("event_id"), "event_id", "left_anti")
+    merged = kept.unionByName(M.fct_downtime(batch))
+    assert once == _multiset(merged.select(*M.fct_downtime(ev).columns))
+    facts = upserts.read_fact(spark, warehouse, "fct_production").drop("year_month")
+    assert _multiset(facts) == _multiset(build(merged).select(*facts.columns))
+    assert _multiset(upserts.upsert_events(spark, warehouse, batch, reasons)) == once
+
+
+def test_run_upsert_is_idempotent(spark):
+    t = raw_tables(spark, sf_dir("odd"))
+    others = (t["machines"], t["downtime_events"], t["downtime_reasons"])
+    warehouse = fresh_folder(spark, "upserts")
+    upserts.write_fact(M.fct_production(t["production_runs"], *others), warehouse, "fct_production")
+    batch = t["production_runs"].where("production_date >= '2026-06-01'")
+    once = _multiset(upserts.upsert_runs(spark, warehouse, batch, *others))
+    assert _multiset(upserts.upsert_runs(spark, warehouse, batch, *others)) == once
+
+
+def test_dashboard_filters_reach_the_scan(spark):
+    plan = _plan(Q.select_runs(spark, sf_dir("sf0.001")))
+    pushed = " ".join(line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert "In(machine_id" in pushed and "shift_id" in pushed and "production_date" in pushed
 
 
 def _plan(df):

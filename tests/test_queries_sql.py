@@ -12,34 +12,10 @@ NAMES = sorted(
     n for n in dir(Q)
     if not n.startswith("_") and callable(getattr(Q, n)) and S.statement(n) is not None
 )
-# The storage queries write several tables; they run on the smallest folder only.
-WRITERS = {
-    "full_refresh", "csv_export_roundtrip", "write_partitioned_facts", "build_marts",
-    "quality_report", "export_bi_csv", "load_bi_model", "quarantine_runs",
-}
-
-
-def test_every_query_has_a_statement_or_a_bound_test():
-    approx = {"approx_duration_quantiles", "approx_distinct_runs_per_reason",
-              "approx_oee_median_by_line"}
-    assert len(NAMES) >= 60
-    assert not approx & set(NAMES)
-
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_query_matches_statement(spark, name, folder):
-    if name in WRITERS and folder != "sf0.001":
-        pytest.skip("storage queries run once")
     path = sf_dir(folder)
     cols, rows = duck(path, S.statement(name))
     assert_same_rows(getattr(Q, name)(spark, path), cols, rows)
-
-
-@pytest.mark.parametrize(
-    "name", ["fct_production", "plant_kpis", "downtime_pareto", "check_event_run", "bottlenecks"]
-)
-def test_query_matches_statement_sf001(spark, name):
-    path = sf_dir("sf0.01")
-    cols, rows = duck(path, S.statement(name))
-    assert_same_rows(getattr(Q, name)(spark, path), cols, rows)

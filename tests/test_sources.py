@@ -126,13 +126,16 @@ def test_refresh_rerun_gives_same_state(spark):
         part = [f for f in os.listdir(f"{d}/{name}.parts") if f.endswith(".csv")][0]
         os.rename(f"{d}/{name}.parts/{part}", f"{d}/{name}.csv")
     first = sorted(rows_of(refresh.nightly_refresh(spark, d, wh, f"{wh}/export")))
-    # A stop after the load: forget the later steps and run again.
-    done = os.path.join(wh, "_done")
-    for fp in os.listdir(done):
-        for step in ("marts", "tests", "export"):
-            os.rmdir(os.path.join(done, fp, step))
+    # Another export is loaded, then a run stops after loading the first one again.
+    other = _scratch()
+    for name in raw_tables(spark, src):
+        with open(f"{d}/{name}.csv", encoding="utf-8") as f, open(f"{other}/{name}.csv", "w", encoding="utf-8") as g:
+            g.writelines(f.readlines()[:-2])
+    between = sorted(rows_of(refresh.nightly_refresh(spark, other, wh, f"{wh}/export")))
+    assert between != first
+    refresh.load_raw_csv(spark, d, wh)
     second = sorted(rows_of(refresh.nightly_refresh(spark, d, wh, f"{wh}/export")))
-    third = sorted(rows_of(refresh.nightly_refresh(spark, d, wh, f"{wh}/export")))
+    third = sorted(rows_of(refresh.nightly_refresh(spark, d, wh, f"{wh}/second")))
     assert first == second == third
     layers = {r[0] for r in first}
     assert layers == {"raw", "marts", "export"} and len(first) == 23
@@ -210,3 +213,13 @@ def test_bi_model_links_tables_by_keys_only(spark):
         facts[r.table_name].add(r.column_name)
     # The two facts meet only through run_id.
     assert facts["fct_production"] & facts["fct_downtime"] == {"run_id"}
+
+
+def test_late_files_and_line_breaks_are_loaded(spark):
+    d = _scratch()
+    with open(f"{d}/_late.csv", "w", encoding="utf-8") as f:
+        f.write('id,note\n1,"two\nlines"\n2,plain\n')
+    counts = {r.table_name: (r.column_count, r.row_count) for r in C.describe_files(spark, d).collect()}
+    assert counts == {"_late": (2, 2)}
+    rows = C.ingest_directory(spark, d)["_late"].collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "two\nlines"), (2, "plain")]
