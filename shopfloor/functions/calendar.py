@@ -36,3 +36,14 @@ def is_weekend(d: Column) -> Column:
 def date_spine(lo: Column, hi: Column) -> Column:
     """One value per day from lo to hi, both included; no rows for NULL bounds."""
     return F.explode(F.sequence(lo, hi))
+
+
+def week_start(c: Column) -> Column:
+    """The Monday of a date's week."""
+    return F.trunc(c, "week")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds between two clock times without a time zone; no daylight saving."""
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")

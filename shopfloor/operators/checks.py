@@ -139,7 +139,7 @@ def quality_report(marts: dict[str, DataFrame]) -> DataFrame:
     unique: distinct non-NULL values on more than one row; not_null: NULL
     rows; accepted_values: distinct non-NULL values outside the list;
     relationships: child rows whose non-NULL key has no parent. The key
-    tests of one mart share a single aggregation.
+    tests of one mart share a single aggregation, and relationships look up every key once.
     """
     extra = {}
     for model, col in NOT_NULL_EXTRA:
@@ -154,8 +154,9 @@ def quality_report(marts: dict[str, DataFrame]) -> DataFrame:
         )
         rows.append(_row(model, col, "accepted_values", bad))
     for child, fk, parent, pk in RELATIONSHIPS:
-        orphans = check_relationship(marts[child].select(fk), fk, marts[parent], pk).agg(
-            F.count(F.lit(1)).alias("failures")
+        keys = marts[child].groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
+        orphans = check_relationship(keys, fk, marts[parent], pk).agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures")
         )
         rows.append(_row(child, fk, "relationships", orphans))
     out = rows[0]

@@ -28,6 +28,10 @@ def _keys(keys) -> list[Column]:
 
 
 METHODS = ("mean", "weighted")
+# Control limits of an individuals chart, in mean ranges from the centre.
+CONTROL_WIDTH = 2.66
+# A day this little outside its limits is still within them.
+ROUNDING_ERROR = 1e-9
 
 
 def oee_by(facts: DataFrame, keys=(), method: str = "mean") -> DataFrame:
@@ -167,9 +171,10 @@ def bottlenecks(facts: DataFrame, k: int = 2) -> DataFrame:
     NULL OEE sorts last, ties by machine id. The top-k is a distributed
     take-ordered; the plant row is one row joined to the k winners.
     """
-    by_machine = oee_by(facts, ["machine_id"]).where(F.col("machine_id").isNotNull())
-    plant = plant_kpis(facts).select(
-        F.lit(1).alias("_one"), *[F.col(c).alias(f"_plant_{c}") for c in R.RATIOS]
+    fine = run_partials(facts, ["machine_id"])
+    by_machine = fine.where("machine_id is not null").select("machine_id", "runs", *R.finish_means())
+    plant = fine.agg(*R.merge_partials()).select(F.lit(1).alias("_one"), *R.finish_means()).select(
+        "_one", *[F.col(c).alias(f"_plant_{c}") for c in R.RATIOS]
     )
     worst = (
         by_machine.orderBy(F.col("oee").asc_nulls_last(), F.col("machine_id").asc())
@@ -257,7 +262,7 @@ def availability_trend(runs: DataFrame) -> DataFrame:
     both = F.col("run_time_min").isNotNull() & F.col("planned_time_min").isNotNull()
     minutes = lambda name: F.coalesce(F.sum(F.when(both, F.col(name))), F.lit(0))
     weeks = runs.groupBy(
-        "machine_id", F.date_trunc("week", "production_date").cast("date").alias("week_start")
+        "machine_id", cal.week_start(F.col("production_date")).alias("week_start")
     ).agg(
         F.count(F.lit(1)).alias("runs"),
         minutes("run_time_min").alias("run_minutes"), minutes("planned_time_min").alias("planned_minutes"),
@@ -268,6 +273,33 @@ def availability_trend(runs: DataFrame) -> DataFrame:
     return weeks.withColumn("change", change)
 
 
+def oee_control_chart(facts: DataFrame) -> DataFrame:
+    """Individuals chart of each machine's daily OEE, with control limits and signals.
+
+    The limits lie 2.66 mean ranges from the machine's mean, a range being the
+    difference between a day and the machine's day before it that has an OEE. A machine with
+    a single day has no limits and no signal.
+    """
+    daily = oee_by(facts.where("machine_id is not null and production_date is not null"), ["machine_id", "production_date"])
+    daily = daily.where("oee is not null").select("machine_id", "production_date", "oee")
+    machine = Window.partitionBy("machine_id")
+    moved = F.abs(F.col("oee") - F.lag("oee").over(machine.orderBy("production_date")))
+    width = F.avg("_range").over(machine) * CONTROL_WIDTH
+    chart = daily.withColumn("_range", moved).select(
+        "machine_id", "production_date", "oee", F.avg("oee").over(machine).alias("center"), width.alias("_width")
+    ).select(
+        "machine_id", "production_date", "oee", "center",
+        (F.col("center") - F.col("_width")).alias("lower_limit"), (F.col("center") + F.col("_width")).alias("upper_limit"),
+    )
+    signal = (
+        F.when(F.col("lower_limit").isNull(), None)
+        .when(F.col("oee") < F.col("lower_limit") - ROUNDING_ERROR, "low")
+        .when(F.col("oee") > F.col("upper_limit") + ROUNDING_ERROR, "high")
+        .otherwise("none")
+    )
+    return chart.withColumn("signal", signal)
+
+
 def oee_distribution(facts: DataFrame, keys=(), band: float = 0.1) -> DataFrame:
     """Runs per OEE band (lower bound ``oee_band``) within each group of ``keys``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import calendar as cal
-from shopfloor.operators import approx, bi, checks, downtime, kpis
+from shopfloor.operators import approx, bi, checks, downtime, forecast, kpis, repair, standstills
 from shopfloor.operators import marts as M
 from shopfloor.operators.staging import STAGING
 from shopfloor.plans import refresh
@@ -202,6 +202,11 @@ def oee_by_operator(spark, folder):
     return kpis.oee_by(Tables(spark, folder).scores(), ["operator_id"])
 
 
+def oee_control_chart(spark, folder):
+    """Daily OEE per machine with control limits, telling unusual days from ordinary variation."""
+    return kpis.oee_control_chart(Tables(spark, folder).scores())
+
+
 def oee_weekend_split(spark, folder):
     """Mean ratios on weekdays against weekends."""
     return kpis.oee_weekend_split(Tables(spark, folder).scores())
@@ -325,6 +330,47 @@ def mtbf_mttr_plant(spark, folder):
     return downtime.mtbf_mttr_plant(t.runs, t.events, t.reasons)
 
 
+def mtbf_mttr_breakdown(spark, folder):
+    """Mean time between failures and to repair by line, by shift and by month of the run."""
+    t = Tables(spark, folder)
+    return downtime.mtbf_mttr_breakdown(t.runs, t.machines, t.events, t.reasons)
+
+
+def unplanned_downtime_forecast(spark, folder):
+    """Forecast unplanned stop minutes per machine for the latest eight weeks, next to the real ones.
+
+    The model learns from the weeks before and is kept as a table for coming weeks.
+    """
+    t = Tables(spark, folder)
+    weeks = forecast.machine_weeks(t.runs, t.events, t.reasons)
+    first = forecast.first_test_week(t.runs).scalar()
+    wh = fresh_folder(spark, "forecast")
+    write_table(forecast.train(weeks.where(F.col("week_start") < first)), wh, "models", "unplanned_downtime")
+    model = read_table(spark, wh, "models", "unplanned_downtime")
+    return forecast.predict(model, weeks.where(F.col("week_start") >= first))
+
+
+# --- standstills by the clock -------------------------------------------------
+
+def stop_timeline(spark, folder):
+    """Standstills per machine from the stop log, overlapping stops merged, kept as a table."""
+    wh = fresh_folder(spark, "stop_timeline")
+    write_table(standstills.stop_timeline(read_raw(spark, folder, "stop_log")), wh, "marts", "stop_timeline")
+    return read_table(spark, wh, "marts", "stop_timeline")
+
+
+def standstill_by_shift(spark, folder):
+    """Minutes that machines stood in each shift of each day, divided at shift changes."""
+    timeline = standstills.stop_timeline(read_raw(spark, folder, "stop_log"))
+    return standstills.standstill_by_shift(timeline, Tables(spark, folder)["shifts"])
+
+
+def failure_gaps_by_machine(spark, folder):
+    """Clock time between unplanned standstills and to repair, per machine."""
+    log = read_raw(spark, folder, "stop_log")
+    return standstills.failure_gaps_by_machine(log, Tables(spark, folder).reasons)
+
+
 def downtime_by_category_month(spark, folder):
     """Planned, unplanned and unclassified stop minutes per month."""
     t = Tables(spark, folder)
@@ -536,6 +582,12 @@ def export_bi_csv(spark, folder):
     return refresh.export_bi_csv(spark, wh, f"{wh}/export")
 
 
+def export_mart_files(spark, folder):
+    """Export the marts as CSV with each dimension in one file named after it."""
+    wh, _ = _warehouse_with_marts(spark, folder, "export_mart_files")
+    return refresh.export_mart_files(spark, wh, f"{wh}/export")
+
+
 def load_bi_model(spark, folder):
     """Read the exported marts back into the BI model and describe its tables."""
     wh, _ = _warehouse_with_marts(spark, folder, "load_bi_model")
@@ -552,3 +604,17 @@ def quarantine_runs(spark, folder):
     write_table(clean, wh, "raw", "production_runs_clean")
     write_table(quarantined, wh, "raw", "production_runs_quarantine")
     return read_table(spark, wh, "raw", "production_runs_quarantine")
+
+
+def repair_runs(spark, folder):
+    """Conform the ids of raw runs, drop repeats and set contradictory versions aside.
+
+    Clean and conflicting runs become a table each; returns the rows of both.
+    """
+    wh = fresh_folder(spark, "repair_runs")
+    repaired = repair.repair_runs(read_raw(spark, folder, "production_runs")).checkpoint(eager=True)
+    tables = {"clean": "production_runs", "conflict": "production_runs_conflicts"}
+    for status, name in tables.items():
+        write_table(repaired.where(F.col("status") == status), wh, "repaired", name)
+    clean, conflicts = (read_table(spark, wh, "repaired", n) for n in tables.values())
+    return clean.unionByName(conflicts)

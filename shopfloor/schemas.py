@@ -51,6 +51,12 @@ RAW = {
 
 RAW_TABLES = tuple(RAW)
 
+# Written by the machine controllers, not part of the MES export: plant clock, no time zone.
+STOP_LOG = _struct(
+    ("stop_id", L), ("machine_id", S), ("reason_id", S),
+    ("stopped_at", T.TimestampNTZType()), ("restarted_at", T.TimestampNTZType()),
+)
+
 MARTS = {
     "dim_machines": RAW["machines"],
     "dim_products": RAW["products"],
@@ -82,6 +88,9 @@ MART_TABLES = (
     "dim_shifts", "dim_dates", "dim_downtime_reasons",
 )
 
+# Marts that business tools load as one file each.
+DIMENSIONS = tuple(n for n in MART_TABLES if n.startswith("dim_"))
+
 # Key column of each mart, tested for uniqueness and presence.
 MART_KEYS = {
     "dim_machines": "machine_id",

@@ -62,3 +62,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     return bool(fs.rename(s, d))
+
+
+def replace(spark: SparkSession, staged: str, target: str, aside: str) -> None:
+    """Publish ``staged`` as ``target``; an older version moves to ``aside`` and is kept.
+
+    If the new version can't be moved in, the older one returns to its place.
+    """
+    replaced = exists(spark, target)
+    if replaced and not rename(spark, target, aside):
+        raise OSError(f"could not move {target} aside")
+    if not rename(spark, staged, target):
+        if replaced:
+            rename(spark, aside, target)
+        raise OSError(f"could not publish {target}")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.schemas import RAW, RAW_TABLES, columns
+from shopfloor.schemas import RAW, RAW_TABLES, STOP_LOG, columns
 from shopfloor.sources import fs
 
+SCHEMAS = RAW | {"stop_log": STOP_LOG}
+
 # Table versions whose columns were already checked in this process:
 # (path, modification time).
 _CHECKED: set[tuple[str, int]] = set()
@@ -22,7 +24,7 @@ def check_columns(spark: SparkSession, path: str, name: str) -> None:
     if key in _CHECKED:
         return
     found = set(spark.read.parquet(path).columns)
-    missing = [c for c in columns(RAW[name]) if c not in found]
+    missing = [c for c in columns(SCHEMAS[name]) if c not in found]
     if missing:
         raise ValueError(f"{path}: columns missing: {missing}")
     _CHECKED.add(key)
@@ -36,7 +38,7 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     check_columns(spark, path, name)
-    return spark.read.schema(RAW[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_all_raw(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:

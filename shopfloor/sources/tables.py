@@ -33,12 +33,7 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staged)
     fs.mkdirs(spark, f"{warehouse.rstrip('/')}/{layer}")
-    if fs.exists(spark, target):
-        # Keep the replaced version aside; it is never read again.
-        if not fs.rename(spark, target, f"{warehouse.rstrip('/')}/_replaced/{layer}/{name}-{token}"):
-            raise OSError(f"could not move {target} aside")
-    if not fs.rename(spark, staged, target):
-        raise OSError(f"could not publish {target}")
+    fs.replace(spark, staged, target, f"{warehouse.rstrip('/')}/_replaced/{layer}/{name}-{token}")
     return target
 
 
