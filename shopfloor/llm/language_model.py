@@ -33,8 +33,8 @@ OWN_CLASSES, SHARED_CLASSES = 4096, 1024
 HELD_WORDS = 200_000
 #: Tokens of a piece in training; scoring never cuts.
 PIECE_TOKENS = 256
-#: Tokens handled at a time.
-SLICE_TOKENS = 1_000_000
+#: Tokens handled at a time; training holds about ten doubles a token and state.
+SLICE_TOKENS = 200_000
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0)
 
