@@ -1,6 +1,7 @@
 """Near-duplicate embeddings through an index of pivot permutations.
 
-Pivots are a sample of the vectors. Every vector is described by its nearest pivots, and
+Pivots are a sample of the vectors, none close to another, so that a dense group does not
+scatter over many pivots of its own. Every vector is described by its nearest pivots, and
 an inverted list per pivot and label holds the vectors near it. Vectors that nearly
 coincide see nearly the same pivots, so they meet in a list; pairs in it that share
 enough pivots are verified by their cosine. A pair that meets in several lists counts
@@ -21,6 +22,8 @@ from shopfloor.llm.groups import connected_components, deal_blocks, merge_labels
 
 #: Pivots that describe a vector, and how many of them a pair must share to be verified.
 NEAREST, SHARED = 6, 2
+#: Cosine from which one pivot stands for another.
+ALIKE = 0.9
 #: Vectors of one block when a long list is compared.
 BLOCK = 1000
 
@@ -53,6 +56,14 @@ def _fit(vectors: list[np.ndarray], width: int) -> np.ndarray:
     return out
 
 
+def thin_out(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in order, without those whose cosine with an earlier kept one is ``ALIKE`` or more."""
+    kept = np.zeros(len(pivots), bool)
+    for i, pivot in enumerate(pivots):
+        kept[i] = not (pivots[kept] @ pivot >= ALIKE).any()
+    return pivots[kept]
+
+
 def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """``id``, ``label``, ``unit`` (doubles as bytes) and ``near``, its nearest pivots in order, for usable vectors."""
     source = vectors.sparkSession.sparkContext.broadcast(pivots)
@@ -121,14 +132,14 @@ def find_links(vectors: DataFrame, threshold: float = 0.98, key: str = "vec_id",
     ``threshold``. ``n_links`` counts the others linked directly, ``component_id`` is
     the smallest key reachable. A vector that is null, zero, of another length, or
     holds null, infinite or undefined numbers has no links. ``key`` is a unique integer.
-    There are as many pivots as the square root of the number of vectors.
+    The pivots are drawn from as many vectors as the square root of their number.
     """
     spark, kind = vectors.sparkSession, vectors.schema[key].dataType.simpleString()
     rows = vectors.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     sample = rows.where("vector is not null").orderBy(F.xxhash64("id"), "id").limit(1 + isqrt(rows.count())).select("vector").toArrow()
     pivots = unit_vectors(sample["vector"].combine_chunks())[1] if sample.num_rows else []
     width = max((len(p) for p in pivots), default=1)
-    pivots = _fit(pivots or [np.ones(1)], width)
+    pivots = thin_out(_fit(pivots or [np.ones(1)], width))
 
     described = describe(rows.where("label is not null"), pivots).withColumn("copy", F.md5(F.concat(F.col("label").cast("string").cast("binary"), F.lit(b":"), "unit")))
     described = described.checkpoint()

@@ -24,6 +24,19 @@ def test_embedding_links_against_all_pairs(spark):
     assert found >= 0.9 * sum(map(len, true.values())) > 100
 
 
+def test_links_inside_a_dense_group(spark):
+    rng = np.random.default_rng(6)
+    units = rng.normal(size=(6000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    units[:2000] = np.sqrt(0.985) * units[-1] + np.sqrt(0.015) * units[:2000]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    true = (units @ units.T >= 0.98).sum(axis=1) - 1
+    rows = spark.createDataFrame([(i, u.tolist(), 1) for i, u in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.find_links(rows).collect()}
+    assert all(got[i] <= n for i, n in enumerate(true))
+    assert sum(got.values()) >= 0.99 * true.sum() > 1_000_000
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(20, 60)]
