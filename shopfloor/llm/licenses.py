@@ -1,7 +1,8 @@
 """License scan: an exact set-similarity join of text blocks with license templates.
 
-A block is a line. It matches a template when it holds at least ``THRESHOLD`` of the
-template's distinct words. Words are ordered by how rare they are in the whole corpus;
+A block is a window of words, half as long again as the template; line breaks do not
+end it. It matches a template when it holds at least ``THRESHOLD`` of the template's
+distinct words. Words are ordered by how rare they are in the whole corpus;
 a block that matches must hold one of a template's few rarest words (prefix filter)
 early enough for the rest to suffice (positional filter) and must be long enough
 (length filter). Only blocks that pass all three are counted in full, so no match is
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 from shopfloor.llm import words
 
 THRESHOLD = 0.9
+#: Words of a block for each word of the template: room for "the terms of" or for marks of a comment.
+STRETCH = 1.5
+#: Blocks counted in full at a time.
+WINDOWS = 100_000
 #: Label and notice; several notices may share a label.
 TEMPLATES = (
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -82,7 +87,7 @@ def word_frequencies(docs: DataFrame, vocabulary: list[str], text: str = "text")
     return {w: 0 for w in vocabulary} | dict(map(tuple, counts))
 
 
-def _match(data, offsets, known, notices: list[np.ndarray], phrases: list[list[int]], threshold: float):
+def _match(data, offsets, known, notices: list[tuple[np.ndarray, int]], phrases: list[list[int]], threshold: float):
     """Per text: words, places of phrases with first and last, which phrases and notices it has, best containment."""
     n, size = len(offsets) - 1, len(known[0])
     start, token = _find(data, offsets, known)
@@ -103,34 +108,33 @@ def _match(data, offsets, known, notices: list[np.ndarray], phrases: list[list[i
         np.maximum.at(high, of, at)
         has[of, k] = True
 
-    # distinct (line, word) pairs, in each line from the rarest word on
-    ends = np.union1d(np.flatnonzero(data == 10), offsets)
-    line = np.searchsorted(ends, start[hit], "right")
-    pairs = np.unique(line * size + token[hit])
-    line, word = pairs // size, pairs % size
-    lines, begin, length = np.unique(line, return_index=True, return_counts=True)
-    place = np.arange(len(pairs)) - np.repeat(begin, length)
-    rest = np.repeat(length, length) - place - 1
-    row = np.repeat(np.arange(len(lines)), length)
-    line_text = np.searchsorted(offsets, ends[np.maximum(lines - 1, 0)], "right") - 1
     found = np.zeros((n, len(notices)), bool)
     score = np.zeros(n)
-    for k, notice in enumerate(notices):  # sorted: rarest first
+    for k, (notice, width) in enumerate(notices):  # sorted: rarest first
         need = ceil(threshold * len(notice))
         at = np.full(size, -1)
         at[notice] = np.arange(len(notice))
-        own = at[word]
-        prefix = (own >= 0) & (own <= len(notice) - need)
-        most = 1 + np.minimum(len(notice) - 1 - own, rest)  # with the first shared word
-        here = np.flatnonzero(prefix)
-        here = here[np.unique(row[here], return_index=True)[1]]
-        here = here[(most[here] >= need) & (length[row[here]] >= need)]
-        chosen = np.zeros(len(lines), bool)
-        chosen[row[here]] = True
-        shared = np.bincount(row[(own >= 0) & chosen[row]], minlength=len(lines))
-        matched = np.flatnonzero(shared >= need)
-        found[line_text[matched], k] = True
-        np.maximum.at(score, line_text[matched], shared[matched] / len(notice))
+        rank = at[token[hit]]
+        mine = np.flatnonzero(rank >= 0)
+        rank, of = rank[mine], text[mine]
+        place = hit[mine] + of * width  # so that no window reaches the next text
+        begin, end = np.arange(len(mine)), np.searchsorted(place, place + width)
+        begin = begin[end - begin >= need]
+        chosen = []
+        for rarest in range(len(notice) - need + 1):
+            here = np.append(0, np.cumsum(rank == rarest))
+            rest = np.append(0, np.cumsum(rank > rarest))
+            holds = here[end[begin]] > here[begin]
+            chosen.append(begin[holds & (1 + rest[end[begin]] - rest[begin] >= need)])
+            begin = begin[~holds]
+        begin = np.concatenate(chosen)
+        for some in np.split(begin, range(WINDOWS, len(begin), WINDOWS)):
+            cell = some[:, None] + np.arange(width)
+            held = np.sort(np.where(cell < end[some][:, None], rank[np.minimum(cell, len(rank) - 1)], -1), axis=1)
+            shared = (np.diff(held, axis=1, prepend=-1) > 0).sum(axis=1)
+            matched = shared >= need
+            found[of[some[matched]], k] = True
+            np.maximum.at(score, of[some[matched]], shared[matched] / len(notice))
     return out | {"first": np.where(high < 0, -1, low), "last": high}, has, found, score
 
 
@@ -140,7 +144,7 @@ def scan(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, threshold: float
     ``key``, ``n_words``, ``n_places`` (where a phrase's words stand side by side),
     ``first_word`` and ``last_word`` (least and greatest start of a place, words
     from 0, null without any), ``phrase_labels`` and ``template_labels`` (sorted
-    arrays), and ``score``: the greatest share of a matching template's words on one line,
+    arrays), and ``score``: the greatest share of a matching template's words in one block,
     1 with a phrase, 0 without any label. A null text counts as empty.
     """
     notices = [sorted(set(split(t))) for _, t in templates]
@@ -150,7 +154,7 @@ def scan(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, threshold: float
     vocabulary.sort(key=lambda w: (often[w], w))
     known = _known(vocabulary)
     number = {w: i for i, w in enumerate(vocabulary)}
-    sets = [np.sort([number[w] for w in x]) for x in notices]
+    sets = [(np.sort([number[w] for w in x]), ceil(STRETCH * len(split(t)))) for x, (_, t) in zip(notices, templates)]
     runs = [[number[w] for w in x] for x in sequences]
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -100,6 +101,30 @@ def test_license_labels(docs):
     assert got[0].n_words == 0 and got[0].first_word is None and got[0].phrase_labels == []
 
 
+def test_license_notices_across_lines_and_in_long_lines(spark):
+    notices = [t for _, t in licenses.TEMPLATES]
+    wrapped = ["Some code.\n" + textwrap.fill(t, 40, initial_indent=" * ", subsequent_indent=" * ") for t in notices]
+    scattered = [" ".join(w + " filler" * 9 for w in t.split()) for t in notices]
+    halves = [half for t in notices for half in (t[: len(t) // 2], t[len(t) // 2 :])]
+    rng = np.random.default_rng(8)
+    mixed = [" ".join(rng.permutation(licenses.split(t) + ["x"] * int(rng.integers(0, 12)))) for t in notices for _ in range(20)]
+    texts = [*wrapped, "released under the terms of the\nMIT License", *scattered, *halves, *mixed]
+    got = by_id(licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), phrases=()))
+    for i, text in enumerate(texts):
+        found, words, best = set(), licenses.split(text), 0
+        for label, notice in licenses.TEMPLATES:
+            own = licenses.split(notice)
+            width = -(-len(own) * 3 // 2)
+            share = max(len(set(own) & set(words[k : k + width])) for k in range(len(words))) / len(set(own))
+            if share >= licenses.THRESHOLD:
+                found.add(label)
+                best = max(best, share)
+        assert (got[i].template_labels, got[i].score) == (sorted(found), best)
+    assert all(label in got[i].template_labels for i, (label, _) in enumerate(licenses.TEMPLATES))
+    assert got[len(notices)].template_labels == ["mit"]
+    assert all(got[len(notices) + 1 + i].template_labels == [] for i in range(len(notices)))
+
+
 def test_tokens_equal_the_library(spark, docs):
     path = queries.word_vocabulary()
     library = Tokenizer.from_file(path)
