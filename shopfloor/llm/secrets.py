@@ -95,8 +95,8 @@ def candidates(spark: SparkSession, index: DataFrame, queries: dict[str, list[li
     return (
         index.join(F.broadcast(wanted), "trigram")  # one row a trigram of a rule
         .groupBy(key, "kind", "clause", "needed")
-        .count()
-        .where(F.col("count") == F.col("needed"))
+        .agg(F.size(F.collect_set("trigram")).alias("held"))  # repeated rows list a trigram again
+        .where("held = needed")
         .groupBy(key)
         .agg(F.collect_set("kind").alias("rules"))
     )
@@ -132,15 +132,17 @@ def scan(spark: SparkSession, docs: DataFrame, rules: tuple[Rule, ...] = RULES,
     """``docs`` with ``secrets``: an array of ``(start, end, kind)`` by start, then by the order of ``rules``.
 
     Positions count code points; ``end`` is exclusive. Spans of different kinds may
-    overlap. A null text has an empty array. ``key`` must be unique and not null.
+    overlap. A null text has an empty array. ``key`` may repeat or be null: the index
+    knows a row by a hash of key and text, and rows that share one share their candidates.
     """
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     indexed = {kind: q for kind, q in queries.items() if q}
     trigrams = sorted({t for q in indexed.values() for c in q for t in c})
     out = docs
     if trigrams:
-        found = candidates(spark, trigram_postings(docs, trigrams, key, text), indexed, key)
-        out = docs.join(found.select(F.col(key), F.col("rules").alias("_rules")), key, "left")
+        keyed = docs.withColumn("_row", F.xxhash64(key, text))
+        found = candidates(spark, trigram_postings(keyed, trigrams, "_row", text), indexed, "_row")
+        out = keyed.join(found.withColumnRenamed("rules", "_rules"), "_row", "left")
     spans = []
     for place, rule in enumerate(rules):
         at = F.transform(find_spans(F.col(text), rule), lambda x, p=place: F.struct(x["start"], F.lit(p).alias("place"), x["end"], x["kind"]))
@@ -148,7 +150,7 @@ def scan(spark: SparkSession, docs: DataFrame, rules: tuple[Rule, ...] = RULES,
             at = F.when(F.array_contains("_rules", rule.kind), at)
         spans.append(F.coalesce(at, F.array().cast("array<struct<start:long,place:int,end:long,kind:string>>")))
     ordered = F.transform(F.array_sort(F.concat(*spans)), lambda x: F.struct(x["start"], x["end"], x["kind"]))
-    return out.withColumn("secrets", ordered).drop("_rules")
+    return out.withColumn("secrets", ordered).drop("_rules", "_row")
 
 
 def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:

@@ -74,6 +74,15 @@ def test_secret_spans_and_masking(spark, docs):
     assert got[0].clean is None and got[3].clean == "word"
 
 
+def test_secrets_of_repeated_and_null_ids(spark):
+    # invented passwords
+    rows = [(1, "password: abcdefgh1"), (1, "password: abcdefgh1"), (2, "token=abcdefgh22"), (2, "plain"), (None, "secret=abcdefgh333"), (None, "plain"), (None, None)]
+    found = secrets.scan(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.columns == ["doc_id", "text", "secrets"]
+    got = Counter((r.doc_id, r.text, tuple(s.kind for s in r.secrets)) for r in found.collect())
+    assert got == Counter((i, t, ("assign",) if "=" in (t or "") or ":" in (t or "") else ()) for i, t in rows)
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("[0-9a-f]{32,}") == []
     assert secrets.trigram_query("AKIA[A-Z0-9]+") == [["aki", "kia"]]
