@@ -20,10 +20,18 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps of each class of near duplicates the document with the smallest id."""
-    shared_root(spark)
-    kept = near_duplicates.find_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps of each class of near duplicates the document with the smallest id, or one without an id if none has any.
+
+    Ids may repeat or be null, so every row gets a number of its own, written down
+    because it could differ each time it is computed.
+    """
+    out = fresh_folder(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(out)
+    rows = spark.read.parquet(out)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    classes = near_duplicates.find_classes(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    kept = classes.groupBy("class_id").agg(F.min_by("_row", order).alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
