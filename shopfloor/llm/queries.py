@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import bpe, chat, embeddings, language_model, licenses, near_duplicates, packing, repetition, secrets, sharding
+from shopfloor.llm import bpe, chat, embeddings, language_model, licenses, near_duplicates, nearest, packing, repetition, secrets, sharding
 from shopfloor.sources.workspace import shared_root
 
 SHARDS = 24
@@ -117,3 +117,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of each document by a hidden Markov model learned from four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.score(_read(spark, folder, "documents"), held_out)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _read(spark, folder, "embeddings")
+    return nearest.search(vectors, vectors.where("vec_id % 100 = 0"))
