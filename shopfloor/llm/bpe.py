@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from itertools import islice
 from json import loads
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from tokenizers import Tokenizer
 
 #: Bytes up to which words are merged side by side.
 SHORT_WORD = 64
-#: Runs between white space that a task remembers; then it forgets the later half, as frequent runs come early.
-REMEMBERED = 800_000
+#: Bytes of runs between white space that a task remembers; then it forgets the later half, as frequent runs come early.
+REMEMBERED = 80_000_000
+#: Bytes that a remembered run takes besides its letters and ids.
+ENTRY = 100
 #: Characters of text encoded at a time.
 SLICE_CHARS = 2_000_000
 #: Letters of the Latin alphabets need no normalisation beyond lower case.
@@ -44,10 +47,12 @@ class _Runs(dict):
 
     def __init__(self):
         self.new: list[str] = []
+        self.letters = 0
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def __missing__(self, run: str) -> int:
         self.new.append(run)
+        self.letters += getsizeof(run)
         self[run] = n = len(self)
         return n
 
@@ -56,9 +61,16 @@ class _Runs(dict):
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
         self.new = []
 
-    def forget(self, kept: int) -> None:
-        """Keeps the first ``kept`` runs."""
-        runs = list(islice(self, kept))
+    def size(self) -> int:
+        """Bytes that the runs and their ids take, about."""
+        return self.letters + self.ids.nbytes + ENTRY * len(self)
+
+    def forget(self, most: int) -> None:
+        """Keeps the first runs, up to ``most`` bytes."""
+        sizes = np.fromiter(map(getsizeof, self), np.int64, len(self))
+        taken = np.cumsum(sizes + ENTRY + np.diff(self.ends) * self.ids.itemsize)
+        kept = int(np.searchsorted(taken, most, side="right"))
+        runs, self.letters = list(islice(self, kept)), int(sizes[:kept].sum())
         self.clear()
         self.update(zip(runs, range(kept)))
         self.ids, self.ends = self.ids[: self.ends[kept]], self.ends[: kept + 1]
@@ -89,8 +101,6 @@ class Vocabulary:
         self.order = np.argsort(pairs)
         self.pairs = pairs[self.order]
         self.made = np.array([self.ids[a + b] for a, b in merges])
-        names = {i: t for t, i in (*self.ids.items(), *self.special.items())}
-        self.tokens = pa.array([names.get(i) for i in range(max(names) + 1)])
         self.runs = _Runs()
 
     def split(self, run: str) -> list[bytes]:
@@ -214,7 +224,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, and where each text begins and the last one ends."""
-        if len(self.runs) > REMEMBERED:
+        if self.runs.size() > REMEMBERED:
             self.runs.forget(REMEMBERED // 2)
         look, rows = self.runs.__getitem__, []
         for text in texts:
@@ -246,6 +256,13 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
+def token_names(path: str) -> pa.Array:
+    """The tokens of a vocabulary file in the order of their ids."""
+    file = loads(read_vocabulary(path))
+    names = {i: t for t, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
+    return pa.array([names.get(i) for i in range(max(names) + 1)])
+
+
 def text_slices(texts: pa.Array, most: int = SLICE_CHARS) -> Iterator[list[str]]:
     """Consecutive texts of about ``most`` characters together; null counts as empty."""
     part, size = [], 0
@@ -285,13 +302,12 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
 
 def decode(ids: Column, vocabulary: str, spark: SparkSession) -> Column:
     """The tokens of ``ids`` as the file spells them, joined by spaces. No ids give an empty text, null gives null."""
-    source = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
+    tokens = spark.sparkContext.broadcast(token_names(vocabulary))
 
     @F.arrow_udf("string")
     def spell(column: pa.Array) -> pa.Array:
-        tokens = load_once(source.value).tokens
         return pc.binary_join(
-            pa.ListArray.from_arrays(column.offsets, tokens.take(column.values), mask=column.is_null()), " "
+            pa.ListArray.from_arrays(column.offsets, tokens.value.take(column.values), mask=column.is_null()), " "
         )
 
     return spell(ids)

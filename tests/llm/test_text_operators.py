@@ -145,6 +145,21 @@ def test_tokens_equal_the_library(spark, docs):
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_remembered_runs_stay_within_their_bytes(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 300_000)
+    model, library = bpe.Vocabulary(bpe.read_vocabulary(queries.word_vocabulary())), Tokenizer.from_file(queries.word_vocabulary())
+    rng = np.random.default_rng(8)
+    letters = np.array(list("abcdeéß中7-"))
+    for _ in range(12):
+        texts = [" ".join("".join(rng.choice(letters, rng.integers(1, 3000))) for _ in range(6)) + " again" for _ in range(5)]
+        ids, ends = model.encode(texts)
+        for text, a, b in zip(texts, ends, ends[1:]):
+            assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+        held = model.runs.size()
+        assert held < 300_000 + 6 * sum(map(len, texts)) + 20_000
+    assert "again" in model.runs
+
+
 def test_plan_holds_every_piece_once():
     rng = np.random.default_rng(5)
     for _ in range(200):
