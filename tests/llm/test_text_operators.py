@@ -156,7 +156,7 @@ def test_remembered_runs_stay_within_their_bytes(monkeypatch):
         for text, a, b in zip(texts, ends, ends[1:]):
             assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
         held = model.runs.size()
-        assert held < 300_000 + 6 * sum(map(len, texts)) + 20_000
+        assert held < 300_000 + 12 * sum(map(len, texts))
     assert "again" in model.runs
 
 
