@@ -7,7 +7,7 @@ that match it, exactly as a left join does. The checks in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import calendar as cal
@@ -135,12 +135,13 @@ def downtime_by_run(events: DataFrame, reasons: DataFrame) -> DataFrame:
     )
 
 
-def with_cycle_time(runs: DataFrame, machines: DataFrame, extra=()) -> DataFrame:
+def with_cycle_time(runs: DataFrame, machines: DataFrame, extra=(), valid: Column | None = None) -> DataFrame:
     """Runs with the ideal cycle time of each machines row that has their machine id.
 
     A run whose machine id matches no row keeps one row with NULL cycle time; a
     machine id listed twice gives two rows. This is the grain of the run fact.
-    ``extra`` names further machine columns taken from the same matching row.
+    ``extra`` names further machine columns taken from the same matching row, and ``valid``
+    is a condition on these and the run that a matching row must meet.
 
     The join's key is the machine id, or for a missing id a value that no machine has
     and that differs from run to run. So runs without a machine spread over all tasks,
@@ -151,7 +152,8 @@ def with_cycle_time(runs: DataFrame, machines: DataFrame, extra=()) -> DataFrame
     )
     nowhere = F.concat(F.lit("\0"), F.xxhash64("run_id").cast("string"))
     keyed = runs.withColumn("_m_key", F.coalesce("machine_id", nowhere))
-    return keyed.join(m, F.col("_m_key") == F.col("_m_id"), "left").drop("_m_key", "_m_id")
+    same = F.col("_m_key") == F.col("_m_id")
+    return keyed.join(m, same if valid is None else same & valid, "left").drop("_m_key", "_m_id")
 
 
 def one_cycle_time(machines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators import marts as M
+from shopfloor.operators.differences import semi_join
 
 
 def touched_runs(old_events: DataFrame, batch_events: DataFrame) -> DataFrame:
@@ -13,8 +14,8 @@ def touched_runs(old_events: DataFrame, batch_events: DataFrame) -> DataFrame:
 
     Those of the batch rows and of the target rows that the batch replaces.
     """
-    ids = batch_events.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-    replaced = old_events.join(ids, "event_id", "left_semi").select("run_id")
+    ids = batch_events.select("event_id").distinct()
+    replaced = semi_join(old_events, ids).select("run_id")
     return (
         replaced.unionByName(batch_events.select("run_id"))
         .where(F.col("run_id").isNotNull())

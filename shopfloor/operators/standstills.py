@@ -86,7 +86,7 @@ def standstill_by_shift(timeline: DataFrame, shifts: DataFrame) -> DataFrame:
         F.floor(F.col("_hour") / 24).cast("int").alias("_date"),
     ).where("_micros > 0")
     closing = F.col("end_hour") + F.when(F.col("end_hour") > F.col("start_hour"), 0).otherwise(24)
-    hours = shifts.select("shift_id", F.explode(F.sequence("start_hour", closing - 1)).alias("_at")).select(
+    hours = shifts.select("shift_id", "start_hour", "end_hour").distinct().select("shift_id", F.explode(F.sequence("start_hour", closing - 1)).alias("_at")).select(
         "shift_id", F.pmod("_at", F.lit(24)).cast("int").alias("_clock"), F.floor(F.col("_at") / 24).cast("int").alias("_nights")
     )
     shift_date = F.date_add(F.lit("1970-01-01").cast("date"), F.col("_date") - F.col("_nights"))
@@ -98,13 +98,18 @@ def standstill_by_shift(timeline: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
+def failure_standstills(log: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Standstills of unplanned stops only, see ``merge_stops``."""
+    return merge_stops(failure_flags(log, reasons).where("_failure"))
+
+
 def failure_gaps_by_machine(log: DataFrame, reasons: DataFrame) -> DataFrame:
     """Clock time between failures and to repair per machine, in minutes.
 
     Only unplanned stops are merged; a gap runs from the end of one such standstill
     to the start of the machine's next and includes hours without production.
     """
-    failures = merge_stops(failure_flags(log, reasons).where("_failure"))
+    failures = failure_standstills(log, reasons)
     gap = cal.micros_between(F.col("previous_restart"), F.col("stopped_at")) / MICROS_PER_MINUTE
     repair = cal.micros_between(F.col("stopped_at"), F.col("restarted_at")) / MICROS_PER_MINUTE
     return failures.groupBy("machine_id").agg(

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import calendar as cal
 from shopfloor.operators import marts as M
 from shopfloor.operators import merge
+from shopfloor.operators.differences import semi_join
 from shopfloor.schemas import MARTS, columns
 from shopfloor.sources import fs
 from shopfloor.sources.tables import table_path, write_table
@@ -54,7 +55,14 @@ def _partition_folder(month) -> str:
     return f"{MONTH}={month if month is not None else NULL_PARTITION}"
 
 
-def _replace_months(
+def in_months(months: list) -> Column:
+    """Whether a row belongs to one of the months; NULL is the month of rows without a date."""
+    month = F.col(MONTH)
+    named = month.isin([m for m in months if m is not None])
+    return F.coalesce(named, F.lit(False)) | (month.isNull() & F.lit(None in months))
+
+
+def replace_months(
     spark: SparkSession, warehouse: str, name: str, content: DataFrame, months: list
 ) -> None:
     """Make the ``months`` of the table hold exactly ``content``.
@@ -74,6 +82,12 @@ def _replace_months(
             fs.rename(spark, folder, aside)
 
 
+def _need_keys(batch: DataFrame, key: str) -> None:
+    """Refuse a batch with rows that have no key: merged again, they could not be found and replaced."""
+    if not batch.where(F.col(key).isNull()).isEmpty():
+        raise ValueError(f"every row of a correction batch needs a {key}")
+
+
 def _merge_months(
     spark: SparkSession, warehouse: str, name: str, new_rows: DataFrame, key: str
 ) -> None:
@@ -85,18 +99,14 @@ def _merge_months(
     shared_root(spark)
     target = read_fact(spark, warehouse, name)
     new_rows = with_month(new_rows.select(*columns(MARTS[name])))
-    keys = new_rows.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    replaced = target.join(keys, target[key] == keys["_key"], "left_semi")
+    keys = new_rows.select(key).distinct()
+    replaced = semi_join(target, keys)
     touched = replaced.select(MONTH).unionByName(new_rows.select(MONTH)).distinct()
     months = [r[MONTH] for r in touched.collect()]
     if not months:
         return
-    month_col = F.col(MONTH)
-    in_months = month_col.isin([m for m in months if m is not None])
-    if None in months:
-        in_months = in_months | month_col.isNull()
-    kept = target.where(in_months).join(keys, target[key] == keys["_key"], "left_anti")
-    _replace_months(spark, warehouse, name, kept.unionByName(new_rows), months)
+    kept = semi_join(target.where(in_months(months)), keys, "left_anti")
+    replace_months(spark, warehouse, name, kept.unionByName(new_rows), months)
 
 
 def upsert_runs(
@@ -104,6 +114,7 @@ def upsert_runs(
     events: DataFrame, reasons: DataFrame,
 ) -> DataFrame:
     """Replace the run-fact rows of every run in the batch by the scored batch rows."""
+    _need_keys(batch_runs, "run_id")
     scored = M.fct_production(batch_runs, machines, events, reasons)
     _merge_months(spark, warehouse, "fct_production", scored, "run_id")
     return read_fact(spark, warehouse, "fct_production").select(*columns(MARTS["fct_production"]))
@@ -118,11 +129,12 @@ def upsert_events(
     the merge, and the event fact last. A run stopped in between leaves the old events,
     so the next one finds the same touched runs and completes both.
     """
+    _need_keys(batch_events, "event_id")
     shared_root(spark)
     old = read_fact(spark, warehouse, "fct_downtime")
     touched = merge.touched_runs(old, batch_events).checkpoint(eager=True)
     batch = M.fct_downtime(batch_events)
-    kept = old.drop(MONTH).join(batch.where("event_id is not null").select("event_id"), "event_id", "left_anti")
+    kept = semi_join(old.drop(MONTH), batch.select("event_id").distinct(), "left_anti")
     merged = kept.select(*batch.columns).unionByName(batch)
     runs = read_fact(spark, warehouse, "fct_production")
     hit = runs.join(touched, "run_id", "left_semi").drop(MONTH)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import calendar as cal
-from shopfloor.operators import approx, bi, checks, downtime, forecast, kpis, repair, standstills
+from shopfloor.operators import approx, bi, checks, downtime, forecast, kpis, precursors, repair, standstills, survival
 from shopfloor.operators import marts as M
 from shopfloor.operators.staging import STAGING
-from shopfloor.plans import refresh
+from shopfloor.plans import publish, refresh
 from shopfloor.schemas import MARTS, RAW_TABLES
 from shopfloor.sources.csv import read_csv, write_csv
 from shopfloor.sources.raw import read_raw
@@ -491,6 +491,19 @@ def approx_oee_median_by_line(spark, folder):
     return approx.median_oee_by(Tables(spark, folder).wide_scores(), "production_line")
 
 
+# --- failures: how they spread over time and what announces them ---------------
+
+def failure_survival(spark, folder):
+    """Share of running times per machine that outlast a given time until the next failure."""
+    return survival.failure_survival(read_raw(spark, folder, "stop_log"), Tables(spark, folder).reasons)
+
+
+def stops_before_breakdown(spark, folder):
+    """Sequences of stop reasons that often precede long breakdowns, against short failures."""
+    fresh_folder(spark, "lead-ups")  # the lead-ups are checkpointed under the shared root
+    return precursors.stops_before_breakdown(read_raw(spark, folder, "stop_log"), Tables(spark, folder).reasons)
+
+
 # --- storage: tables, views, CSV --------------------------------------------
 #
 # These write under a fresh folder of the shared root (``spark.checkpoint.dir``)
@@ -559,6 +572,11 @@ def write_partitioned_facts(spark, folder):
     return parts[0].unionByName(parts[1])
 
 
+def publish_warehouse(spark, folder):
+    """Raw tables, staging views and marts under the schemas raw, staging and marts, for SQL."""
+    return publish.publish_warehouse(spark, fresh_folder(spark, "published"), _raw_frames(Tables(spark, folder)))
+
+
 def _warehouse_with_marts(spark, folder, purpose):
     wh = fresh_folder(spark, purpose)
     counts = refresh.build_marts(spark, wh, raw=_raw_frames(Tables(spark, folder)))
