@@ -8,20 +8,11 @@ it in DuckDB over the same Parquet files and compare rows.
 
 from __future__ import annotations
 
-from shopfloor.schemas import MONTH_NAMES
-
 
 def _r4(x: str) -> str:
     return f"round(({x}) * 10000.0::DOUBLE) / 10000.0::DOUBLE"
 
 
-MONTH_CASE = (
-    "CASE month(date_day) "
-    + " ".join(f"WHEN {i} THEN '{n}'" for i, n in enumerate(MONTH_NAMES, 1))
-    + " END"
-)
-
-
 FCT_DOWNTIME = """
 SELECT event_id, run_id, machine_id, reason_id, production_date, duration_min
 FROM downtime_events
@@ -29,22 +20,6 @@ FROM downtime_events
 
 DATE_BOUNDS = "SELECT min(production_date) AS lo, max(production_date) AS hi FROM production_runs"
 
-_DIM_DATES = f"""
-bounds AS ({DATE_BOUNDS}),
-spine AS (
-    SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS date_day
-    FROM bounds WHERE lo IS NOT NULL
-),
-dim_dates AS (
-    SELECT date_day, year(date_day)::BIGINT AS year, month(date_day)::BIGINT AS month,
-           day(date_day)::BIGINT AS day, strftime(date_day, '%Y-%m') AS year_month,
-           {MONTH_CASE} AS month_name, dayofweek(date_day)::BIGINT AS day_of_week,
-           dayofweek(date_day) IN (0, 6) AS is_weekend
-    FROM spine
-)
-"""
-
-DIM_DATES = f"WITH {_DIM_DATES} SELECT * FROM dim_dates"
 DIM_MACHINES = "SELECT machine_id, machine_name, production_line, ideal_cycle_time_sec FROM machines"
 DIM_PRODUCTS = "SELECT product_id, product_name, product_category FROM products"
 DIM_SHIFTS = "SELECT shift_id, shift_name, start_hour, end_hour FROM shifts"

@@ -102,6 +102,9 @@ def test_repair_runs(spark):
     runs = spark.createDataFrame(rows, RAW["production_runs"])
     got = {(r.run_id, r.operator_id, r.run_time_min, r.copies, r.status) for r in repair.repair_runs(runs).collect()}
     assert got == {("RUN1", None, 400, 2, "clean"), ("RUN2", "ä", 400, 1, "conflict"), ("RUN2", "ä", 401, 1, "conflict")}
+    nameless = [(None, *rows[0][1:]), (None, *rows[3][1:])]
+    got = lambda *extra: {r.status for r in repair.repair_runs(spark.createDataFrame([rows[0], *extra], RAW["production_runs"])).where("run_id is null").collect()}
+    assert got(*nameless) == {"conflict"} and got(nameless[0]) == {"clean"} and got() == set()
     repaired = Q.repair_runs(spark, sf_dir("odd"))
     assert repaired.selectExpr("sum(copies)").first()[0] == read_raw(spark, sf_dir("odd"), "production_runs").count()
     clean = repaired.where("status = 'clean'").select(*RAW["production_runs"].names)

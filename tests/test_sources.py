@@ -12,7 +12,7 @@ import tempfile
 import pytest
 
 from shopfloor.plans import refresh
-from shopfloor.schemas import MARTS, RAW
+from shopfloor.schemas import DIMENSIONS, MARTS, RAW
 from shopfloor.sources import csv as C
 from shopfloor.sources import tables as TB
 from tests.conftest import raw_tables, rows_of, sf_dir
@@ -137,6 +137,7 @@ def test_refresh_rerun_gives_same_state(spark):
     second = sorted(rows_of(refresh.nightly_refresh(spark, d, wh, f"{wh}/export")))
     third = sorted(rows_of(refresh.nightly_refresh(spark, d, wh, f"{wh}/second")))
     assert first == second == third
+    assert {f for f in os.listdir(f"{wh}/export") if f.endswith(".csv")} == {f"{n}.csv" for n in DIMENSIONS}
     layers = {r[0] for r in first}
     assert layers == {"raw", "marts", "export"} and len(first) == 23
     report = TB.read_table(spark, wh, "reports", "quality_report")

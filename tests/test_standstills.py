@@ -101,7 +101,7 @@ def test_stops_over_midnight(spark):
     log = spark.createDataFrame(rows + rows[:3], STOP_LOG)
     got = standstills.stop_timeline(log).orderBy("stopped_at").collect()
     assert [tuple(r) for r in got] == [("M1", at(0), at(3000), 4, 3000.0), ("M1", at(3001), at(3002), 1, 1.0)]
-    shifts = spark.createDataFrame([("N", "Night", 22, 6)], RAW["shifts"])
+    shifts = spark.createDataFrame([("N", "Night", 22, 6)] * 2, RAW["shifts"])  # listed twice
     nights = standstills.standstill_by_shift(standstills.stop_timeline(log), shifts).orderBy("shift_date").collect()
     assert [tuple(r) for r in nights] == [
         (date(2025, 10, 18), "N", 1, 390.0), (date(2025, 10, 19), "N", 1, 480.0), (date(2025, 10, 20), "N", 1, 211.0),
