@@ -131,11 +131,14 @@ def find_links(vectors: DataFrame, threshold: float = 0.98, key: str = "vec_id",
     Vectors link when their labels are equal and not null and their cosine is at least
     ``threshold``. ``n_links`` counts the others linked directly, ``component_id`` is
     the smallest key reachable. A vector that is null, zero, of another length, or
-    holds null, infinite or undefined numbers has no links. ``key`` is a unique integer.
+    holds null, infinite or undefined numbers has no links. Every row counts by itself: the
+    integer ``key`` may repeat, and a group without any key has a null ``component_id``.
     The pivots are drawn from as many vectors as the square root of their number.
     """
-    spark, kind = vectors.sparkSession, vectors.schema[key].dataType.simpleString()
-    rows = vectors.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
+    spark = vectors.sparkSession
+    row = F.struct(F.col(key).isNull().alias("nameless"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
+    rows = vectors.select(row.alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector")).checkpoint()
+    kind = rows.schema["id"].dataType.simpleString()
     sample = rows.where("vector is not null").orderBy(F.xxhash64("id"), "id").limit(1 + isqrt(rows.count())).select("vector").toArrow()
     pivots = unit_vectors(sample["vector"].combine_chunks())[1] if sample.num_rows else []
     width = max((len(p) for p in pivots), default=1)
@@ -157,7 +160,7 @@ def find_links(vectors: DataFrame, threshold: float = 0.98, key: str = "vec_id",
     components = connected_components(found.select("a", "b")).select(F.col("node").alias("first"), "component")
     own = copies.join(links, "first", "left").join(components, "first", "left")
     return rows.select("id").join(own, "id", "left").select(
-        F.col("id").alias(key),
+        F.col("id.key").alias(key),
         F.coalesce(F.coalesce("others", F.lit(0)) + F.col("copies") - 1, F.lit(0)).alias("n_links"),
-        F.coalesce("component", "first", "id").alias("component_id"),
+        F.coalesce("component", "first", "id")["key"].alias("component_id"),
     )

@@ -255,11 +255,12 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
 
     ``key``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability by word frequency alone)
-    and ``score`` (log10 probability by the model). A null text counts as empty. ``key`` is
-    unique; ``held_out`` must not be null.
+    and ``score`` (log10 probability by the model). A null text counts as empty. Keys may
+    repeat or be null, each row is scored by itself; rows whose ``held_out`` is null train.
     """
+    held_out = F.coalesce(held_out, F.lit(False))
     counts = count_words(docs, ~held_out, text)
-    encoded = encode_texts(docs.withColumn(key, F.struct(F.col(key).alias("key"), held_out.alias("held_out"))), counts, key, text)
+    encoded = encode_texts(docs.withColumn(key, F.struct(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), held_out.alias("held_out"))), counts, key, text)
     model = encoded.sparkSession.sparkContext.broadcast(train(encoded.where("not id.held_out"), counts, states, rounds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

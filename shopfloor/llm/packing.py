@@ -124,7 +124,7 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", key: tuple[st
     table = pieces.sparkSession.createDataFrame(
         slots, "_size long, _from long, _to long, _each long, _first long, _offset long"
     )
-    ranked = number_rows(pieces.withColumn("_key", F.xxhash64(*key)), length, "_key", "_rank", max(1, len(counts)))
+    ranked = number_rows(pieces.withColumn("_key", F.xxhash64(*key)), length, "_key", "_rank")
     nth = F.col("_rank") - F.col("_from")
     return (
         ranked.join(F.broadcast(table), (F.col(length) == F.col("_size")) & F.col("_rank").between(F.col("_from"), F.col("_to") - 1))

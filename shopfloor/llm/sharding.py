@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows that one task numbers at a time, on average.
+#: Rows that one task numbers at a time, about.
 BLOCK_ROWS = 50_000
 #: Most blocks a shard is cut into; with the number of shards it bounds the table of block offsets.
 MOST_BLOCKS = 4096
@@ -39,18 +39,20 @@ def jump_hash(key: Column, shards: int) -> tuple[Column, Column]:
     return last["at"].cast("int"), F.when(last["next"] == shards, shards).otherwise(last["at"]).cast("int")
 
 
-def number_rows(rows: DataFrame, group: str, key: str, out: str, groups: int) -> DataFrame:
+def number_rows(rows: DataFrame, group: str, key: str, out: str) -> DataFrame:
     """Numbers the rows of each ``group`` from 0 without gaps, in column ``out``.
 
     A group is cut into blocks by a hash of ``key``, so a group with most of the
     rows is numbered by many tasks; each block starts where the blocks before it
-    end. ``groups`` is the number of distinct groups: with ``MOST_BLOCKS`` it bounds
-    the broadcast table of starts.
+    end. A group has as many blocks as its own rows need. The groups must be few and not
+    null: their number and ``MOST_BLOCKS`` bound the tables that are broadcast.
     """
     from pyspark.sql import Window as W
 
-    blocks = min(MOST_BLOCKS, 1 + rows.count() // (BLOCK_ROWS * groups))
-    rows = rows.withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), key), F.lit(blocks)))
+    blocks = F.least(F.lit(MOST_BLOCKS), 1 + F.floor(F.col("count") / BLOCK_ROWS))
+    needed = rows.groupBy(F.col(group).alias("_g")).count().select("_g", blocks.alias("_blocks"))
+    own = F.pmod(F.xxhash64(F.lit("block"), key), F.col("_blocks"))
+    rows = rows.join(F.broadcast(needed), F.col(group) == F.col("_g")).withColumn("_block", own).drop("_g", "_blocks")
     sizes = rows.groupBy(F.col(group).alias("_g"), F.col("_block").alias("_b")).count()
     before = W.partitionBy("_g").orderBy("_b").rowsBetween(W.unboundedPreceding, -1)
     starts = sizes.select("_g", "_b", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
@@ -70,4 +72,4 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     nulls included, share a shard and are numbered in any order.
     """
     shard, grown = jump_hash(F.col(key), shards)
-    return number_rows(docs.withColumn("shard", shard).withColumn("grown_shard", grown), "shard", key, "slot", shards)
+    return number_rows(docs.withColumn("shard", shard).withColumn("grown_shard", grown), "shard", key, "slot")

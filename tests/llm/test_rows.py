@@ -24,6 +24,15 @@ def test_embedding_links_against_all_pairs(spark):
     assert found >= 0.9 * sum(map(len, true.values())) > 100
 
 
+def test_embeddings_with_repeated_and_null_keys(spark):
+    a, b = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0]
+    rows = [(7, a, 1), (7, a, 1), (3, [1.0, 0.01, 0.1], 1), (None, a, 1), (None, b, 1), (9, b, 1), (5, b, 2), (None, b, 3)]
+    got = embeddings.find_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    want = [(7, 3, 3), (7, 3, 3), (3, 3, 3), (None, 3, 3), (None, 1, 9), (9, 1, 9), (5, 0, 5), (None, 0, None)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    assert embeddings.find_links(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
 def test_links_inside_a_dense_group(spark):
     rng = np.random.default_rng(6)
     units = rng.normal(size=(6000, 64))

@@ -235,3 +235,36 @@ def test_forward_recursion_and_held_out_gain(spark):
     rows = language_model.score(docs, docs.doc_id % 5 == 1).collect()
     held = [r for r in rows if r.held_out and r.n_tokens > 1]
     assert len(rows) == len(texts) and sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_scores_of_repeated_and_null_keys(spark):
+    texts = {1: "some words here", 2: "other words there", 6: "some rare word"}
+    rows = [(1, texts[1]), (2, texts[2]), (6, texts[6]), (6, texts[6]), (None, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = language_model.score(docs, docs.doc_id % 5 == 1).collect()
+    train = Counter(t for k, text in rows if k is None or k % 5 != 1 for t in [*text.split(), None])
+    base = lambda text: sum(np.log10((train[t] + 0.5) / (train.total() + 0.5 * (len(train) + 1))) for t in [*text.split(), None])
+    assert len(got) == 5 and {r.train_tokens for r in got} == {train.total()}
+    for r in got:
+        text = texts[r.doc_id or 1]
+        assert r.base_score == pytest.approx(base(text)) and r.held_out == (r.doc_id is not None and r.doc_id % 5 == 1)
+        assert r.n_known == sum(train[t] > 0 for t in [*text.split(), None])
+    assert language_model.score(docs.limit(0), docs.doc_id % 5 == 1).count() == 0
+
+
+def test_expected_counts_against_every_state_path():
+    rng = np.random.default_rng(4)
+    model = language_model.Model(rng.dirichlet(np.ones(2)), rng.dirichlet(np.ones(2), 2), rng.dirichlet(np.ones(3), 2).T)
+    classes = [0, 2, 2, 1]
+    start, move, emit, total = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2)), 0.0
+    for path in np.ndindex(*[2] * len(classes)):
+        p = model.start[path[0]] * np.prod([model.emit[c, s] for c, s in zip(classes, path)]) * np.prod([model.move[a, b] for a, b in zip(path, path[1:])])
+        total += p
+        start[path[0]] += p
+        for a, b in zip(path, path[1:]):
+            move[a, b] += p
+        for c, s in zip(classes, path):
+            emit[c, s] += p
+    got = language_model.expect(model, np.array(classes), np.array([len(classes)]), np.array([True]))
+    for a, b in zip(got, (start / total, move / total, emit / total, np.log(total))):
+        assert a == pytest.approx(b)
