@@ -14,9 +14,14 @@ from shopfloor.llm import near_duplicates, queries, repetition, secrets
 from shopfloor.sources.workspace import fresh_folder, shared_root
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole row as ``document``, so that no other column clashes with those of an operator."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the documents that pass the quality rules."""
-    return repetition.measure_repetition(docs).where(repetition.judge().kept).select(docs.columns)
+    return repetition.measure_repetition(_set_apart(docs)).where(repetition.judge().kept).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,19 +31,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     because it could differ each time it is computed.
     """
     out = fresh_folder(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(out)
+    _set_apart(docs).withColumn("_row", F.monotonically_increasing_id()).write.parquet(out)
     rows = spark.read.parquet(out)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     classes = near_duplicates.find_classes(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
     kept = classes.groupBy("class_id").agg(F.min_by("_row", order).alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return rows.join(kept, "_row", "left_semi").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces passwords, keys and tokens in the texts by a mark, and counts the characters anew."""
-    found = secrets.scan(spark, docs)
-    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = secrets.scan(spark, _set_apart(docs)).withColumn("text", secrets.redact(F.col("text"), F.col("secrets")))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return found.select(F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars).alias("document")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
