@@ -273,6 +273,12 @@ def availability_trend(runs: DataFrame) -> DataFrame:
     return weeks.withColumn("change", change)
 
 
+def daily_oee(facts: DataFrame) -> DataFrame:
+    """Mean OEE per machine and day, where both and the OEE are known."""
+    daily = oee_by(facts.where("machine_id is not null and production_date is not null"), ["machine_id", "production_date"])
+    return daily.where("oee is not null").select("machine_id", "production_date", "oee")
+
+
 def oee_control_chart(facts: DataFrame) -> DataFrame:
     """Individuals chart of each machine's daily OEE, with control limits and signals.
 
@@ -280,8 +286,7 @@ def oee_control_chart(facts: DataFrame) -> DataFrame:
     difference between a day and the machine's day before it that has an OEE. A machine with
     a single day has no limits and no signal.
     """
-    daily = oee_by(facts.where("machine_id is not null and production_date is not null"), ["machine_id", "production_date"])
-    daily = daily.where("oee is not null").select("machine_id", "production_date", "oee")
+    daily = daily_oee(facts)
     machine = Window.partitionBy("machine_id")
     moved = F.abs(F.col("oee") - F.lag("oee").over(machine.orderBy("production_date")))
     width = F.avg("_range").over(machine) * CONTROL_WIDTH

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import calendar as cal
-from shopfloor.operators import approx, bi, checks, downtime, forecast, kpis, precursors, repair, standstills, survival
+from shopfloor.operators import approx, bi, changeovers, checks, downtime, forecast, kpis, precursors, reconcile, repair, standstills, survival
 from shopfloor.operators import marts as M
 from shopfloor.operators.staging import STAGING
-from shopfloor.plans import publish, refresh
+from shopfloor.plans import publish, refresh, summaries
 from shopfloor.schemas import MARTS, RAW_TABLES
 from shopfloor.sources.csv import read_csv, write_csv
 from shopfloor.sources.raw import read_raw
@@ -33,6 +33,15 @@ SELECTION = {
 }
 # Stop reasons whose runs the reason cross-filter selects.
 REASON_SELECTION = ["R202", "R207", "R217"]
+# Id columns of the facts and the catalogue that each refers to.
+ID_CATALOGUES = {
+    ("production_runs", "machine_id"): "machines",
+    ("production_runs", "product_id"): "products",
+    ("production_runs", "operator_id"): "operators",
+    ("production_runs", "shift_id"): "shifts",
+    ("downtime_events", "machine_id"): "machines",
+    ("downtime_events", "reason_id"): "downtime_reasons",
+}
 # How many machines the bottleneck report names.
 BOTTLENECK_K = 2
 
@@ -504,6 +513,41 @@ def stops_before_breakdown(spark, folder):
     return precursors.stops_before_breakdown(read_raw(spark, folder, "stop_log"), Tables(spark, folder).reasons)
 
 
+def changeover_downtime(spark, folder):
+    """Planned stop minutes after each change from one product to another, against repeats."""
+    t = Tables(spark, folder)
+    return changeovers.changeover_downtime(t.runs, t["shifts"], M.downtime_by_run(t.events, t.reasons))
+
+
+def reconcile_stops(spark, folder):
+    """Stops on which the downtime events and the controllers' stop log disagree."""
+    return reconcile.reconcile_stops(Tables(spark, folder).events, read_raw(spark, folder, "stop_log"))
+
+
+def suggest_ids(spark, folder):
+    """Unknown ids in the facts, with the catalogue ids that they were probably meant to be."""
+    values, known = reconcile.id_values(Tables(spark, folder), ID_CATALOGUES)
+    found = reconcile.suggest_ids(values, known)
+    return found.select("field.table_name", "field.column_name", "value", "suggestion", "distance", "fact_rows")
+
+
+# --- summaries that answer without the facts ------------------------------------
+
+def oee_quantiles_by_period(spark, folder):
+    """Lowest tenth and median of run OEE per month, quarter and in all, from written daily summaries."""
+    wh = fresh_folder(spark, "oee_quantiles")
+    summaries.refresh_days(Tables(spark, folder).scores(), wh)
+    return summaries.quantiles_by_period(summaries.read_days(spark, wh))
+
+
+def selection_states(spark, folder):
+    """Which filter values are selected, possible or excluded under the dashboard selection, with their runs."""
+    t, wh = Tables(spark, folder), fresh_folder(spark, "selection")
+    summaries.index_selection(t.runs, t.events, wh)
+    chosen = {"machine": SELECTION["machines"], "shift": SELECTION["shifts"], "product": SELECTION["products"], "reason": REASON_SELECTION}
+    return summaries.selection_states(spark, wh, chosen, SELECTION["period"])
+
+
 # --- storage: tables, views, CSV --------------------------------------------
 #
 # These write under a fresh folder of the shared root (``spark.checkpoint.dir``)
