@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import islice
-from json import loads
+from json import dumps, loads
 from sys import getsizeof
 
 import numpy as np
@@ -25,11 +25,11 @@ from tokenizers import Tokenizer
 #: Bytes up to which words are merged side by side.
 SHORT_WORD = 64
 #: Bytes of runs between white space that a task remembers; then it forgets the later half, as frequent runs come early.
-REMEMBERED = 80_000_000
+REMEMBERED = 50_000_000
 #: Bytes that a remembered run takes besides its letters and ids.
 ENTRY = 100
 #: Characters of text encoded at a time.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 #: Letters of the Latin alphabets need no normalisation beyond lower case.
 _LATIN = re.compile("[!-~¡-¬®-ɏ]+")
 _LATIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ɏ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ɏ0-9²³¹¼½¾]+")
@@ -91,7 +91,8 @@ class Vocabulary:
         self.suffix = file["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.rules = Tokenizer.from_str(source)
+        rules = {"added_tokens": [], "post_processor": None, "model": file["model"] | {"vocab": {}, "merges": []}}
+        self.rules = Tokenizer.from_str(dumps(file | rules))  # only to normalise texts and cut words
         letters = byte_letters()
         self.byte = {c: b for b, c in enumerate(letters)}
         self.inner = np.array([self.ids[c] for c in letters])
@@ -276,14 +277,22 @@ def text_slices(texts: pa.Array, most: int = SLICE_CHARS) -> Iterator[list[str]]
         yield part
 
 
-def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def spell(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The tokens of each list as the vocabulary spells them, joined by spaces."""
+    mask = ids.is_null() if ids.null_count else None
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values), mask=mask), " ")
+
+
+def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """``key`` and ``ids``, the token ids of each text as an array of ints, for every row of ``docs``.
 
     ``vocabulary`` is the path of the file, read where the job is started and sent to
     the tasks. No start or end token is added; their marks inside a text are encoded
-    as these tokens. A null or empty text has an empty array.
+    as these tokens. A null or empty text has an empty array. With ``decoded`` a column of this
+    name holds the text that the ids decode to, see ``decode``, without a second pass.
     """
     source = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    tokens = docs.sparkSession.sparkContext.broadcast(token_names(vocabulary)) if decoded else None
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
 
@@ -294,10 +303,14 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
             for part in text_slices(batch["text"]):
                 ids, ends = model.encode(part)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch["key"].slice(done, len(part)), lists], ["key", "ids"])
+                columns = {"key": batch["key"].slice(done, len(part)), "ids": lists}
+                if decoded:
+                    columns["decoded"] = spell(lists, tokens.value)
+                yield pa.RecordBatch.from_pydict(columns)
                 done += len(part)
 
-    return rows.mapInArrow(run, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    schema = f"key {kind}, ids array<int>" + ", decoded string" * decoded
+    return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
 def decode(ids: Column, vocabulary: str, spark: SparkSession) -> Column:
@@ -305,9 +318,7 @@ def decode(ids: Column, vocabulary: str, spark: SparkSession) -> Column:
     tokens = spark.sparkContext.broadcast(token_names(vocabulary))
 
     @F.arrow_udf("string")
-    def spell(column: pa.Array) -> pa.Array:
-        return pc.binary_join(
-            pa.ListArray.from_arrays(column.offsets, tokens.value.take(column.values), mask=column.is_null()), " "
-        )
+    def join(column: pa.Array) -> pa.Array:
+        return spell(column, tokens.value)
 
-    return spell(ids)
+    return join(ids)

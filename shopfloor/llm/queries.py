@@ -72,11 +72,11 @@ def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    tokens = bpe.encode(_read(spark, folder, "documents"), word_vocabulary())
+    tokens = bpe.encode(_read(spark, folder, "documents"), word_vocabulary(), decoded=True)
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), word_vocabulary(), spark), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -137,8 +137,9 @@ def test_license_notices_across_lines_and_in_long_lines(spark):
 def test_tokens_equal_the_library(spark, docs):
     path = queries.word_vocabulary()
     library = Tokenizer.from_file(path)
-    tokens = bpe.encode(docs, path)
-    got = by_id(tokens.withColumn("decoded", bpe.decode(tokens.ids, path, spark)))
+    tokens = bpe.encode(docs, path, decoded=True)
+    assert tokens.where(~bpe.decode(tokens.ids, path, spark).eqNullSafe(tokens.decoded)).isEmpty()
+    got = by_id(tokens)
     for i, text in enumerate(TEXTS):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[i].ids == ids
