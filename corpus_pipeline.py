@@ -15,13 +15,18 @@ from shopfloor.sources.workspace import fresh_folder, shared_root
 
 
 def _set_apart(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the whole row as ``document``, so that no other column clashes with those of an operator."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """``doc_id``, ``text`` and the other columns as ``rest``, so that none clashes with the columns of an operator."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest"))
+
+
+def _whole(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` again, in their order."""
+    return rows.select(*(F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in like.columns))
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the documents that pass the quality rules."""
-    return repetition.measure_repetition(_set_apart(docs)).where(repetition.judge().kept).select("document.*")
+    return _whole(repetition.measure_repetition(_set_apart(docs)).where(repetition.judge().kept), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,14 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     classes = near_duplicates.find_classes(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
     kept = classes.groupBy("class_id").agg(F.min_by("_row", order).alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").select("document.*")
+    return _whole(rows.join(kept, "_row", "left_semi"), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces passwords, keys and tokens in the texts by a mark, and counts the characters anew."""
     found = secrets.scan(spark, _set_apart(docs)).withColumn("text", secrets.redact(F.col("text"), F.col("secrets")))
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return found.select(F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars).alias("document")).select("document.*")
+    return _whole(found.withColumn("rest", F.col("rest").withField("n_chars", n_chars)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
