@@ -28,7 +28,7 @@ from shopfloor.llm import words
 from shopfloor.sources.workspace import fresh_folder
 
 STATES, ROUNDS = 8, 4
-OWN_CLASSES, SHARED_CLASSES = 4096, 1024
+OWN_CLASSES, SHARED_CLASSES = 32_768, 1024
 #: Most frequent words whose counts every task holds; the counts of others are joined.
 HELD_WORDS = 200_000
 #: Tokens of a piece in training; scoring never cuts.
