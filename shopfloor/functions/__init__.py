@@ -1 +1 @@
-"""Column expressions: ratios and their roll-ups, calendar parts, join helpers."""
+"""Column expressions: ratios and their roll-ups, calendar parts."""
