@@ -21,7 +21,6 @@ from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 START, SYSTEM, USER, ASSISTANT = range(4)

@@ -1,6 +1,5 @@
 """Operators on texts against plain recomputation, on rows made up for the tests."""
 
-import os
 import re
 import textwrap
 from collections import Counter, defaultdict
