@@ -6,7 +6,6 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopfloor.operators import history
 from shopfloor.operators import marts as M
