@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import calendar as cal
-from shopfloor.operators import approx, bi, changeovers, checks, downtime, forecast, kpis, precursors, reconcile, repair, standstills, survival
+from shopfloor.operators import approx, bi, changeovers, checks, downtime, effects, forecast, kpis, precursors, reconcile, repair, standstills, survival
 from shopfloor.operators import marts as M
 from shopfloor.operators.staging import STAGING
 from shopfloor.plans import publish, refresh, summaries
@@ -216,6 +216,11 @@ def oee_control_chart(spark, folder):
     return kpis.oee_control_chart(Tables(spark, folder).scores())
 
 
+def oee_effects(spark, folder):
+    """OEE that each machine, product, operator and shift would reach if all else were average."""
+    return effects.adjusted_means(Tables(spark, folder).scores())
+
+
 def oee_weekend_split(spark, folder):
     """Mean ratios on weekdays against weekends."""
     return kpis.oee_weekend_split(Tables(spark, folder).scores())
