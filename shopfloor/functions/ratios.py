@@ -19,14 +19,14 @@ def dbl(c: Column | str) -> Column:
 def round_half_away(y: Column) -> Column:
     """Round a double to a whole number, half away from zero, exactly.
 
-    ``|y| - floor(|y|)`` is exact in binary floating point, so comparing it
-    with 0.5 decides the rounding of the value itself; this equals
-    ``round(y, 0)`` and stays in generated code, without a decimal per row.
+    Doubling is exact in binary floating point, so the halves in ``|y|`` are counted
+    and then paired without error. This equals ``round(y, 0)`` without a decimal per row.
+    ``y`` occurs only twice, because nested ratios copy it wherever a filter moves
+    below their projection, and generated code has a size limit.
     """
-    a = F.abs(y)
-    f = F.floor(a).cast("double")
-    up = f + F.when(a - f >= F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0))
-    return F.when(y < 0, F.lit(0.0) - up).otherwise(up)
+    halves = F.floor(F.abs(y) * F.lit(2.0))
+    # Adding zero turns -0.0 into 0.0.
+    return F.signum(y) * F.shiftright(halves + F.lit(1), 1).cast("double") + F.lit(0.0)
 
 
 def zero_if_null(c: Column) -> Column:
