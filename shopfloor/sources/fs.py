@@ -34,6 +34,18 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
 
+def committed_batches(spark: SparkSession, folder: str, after: int = -1) -> dict[int, str]:
+    """Completely written ``batch_id=<n>`` folders in ``folder`` with ``n`` above ``after``, by number."""
+    fs, p = _fs(spark, folder)
+    found = {}
+    for st in fs.listStatus(p) if fs.exists(p) else []:
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch_id=") and int(name[9:]) > after:
+            if exists(spark, f"{folder}/{name}/_SUCCESS"):
+                found[int(name[9:])] = f"{folder}/{name}"
+    return dict(sorted(found.items()))
+
+
 def copy(spark: SparkSession, src: str, dst: str) -> None:
     """Copy a file; the folder of ``dst`` is created when missing."""
     fs, s = _fs(spark, src)
