@@ -18,41 +18,40 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 
-def _before_the_day(stops: DataFrame, column: str, name: str) -> DataFrame:
-    """Per machine and day, the latest ``column`` of the machine's earlier days."""
-    earlier = Window.partitionBy("machine_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    latest = stops.groupBy("machine_id", "_day").agg(F.max(column).alias(name))
-    return latest.withColumn(name, F.max(name).over(earlier))
-
-
 def merge_stops(log: DataFrame) -> DataFrame:
     """One row per standstill: machine, start, end, distinct stops, end of the one before.
 
     A stop opens a standstill when it begins after all earlier stops of the machine
-    have ended. The stops are sorted by machine and day, and each day learns from one
+    have ended. The stops are sorted once, by machine and day, and each day learns from one
     row per earlier day what was still open, so a machine with very many stops is
     spread over the tasks.
     """
     keys = ["machine_id", "_day"]
     stops = log.where("machine_id is not null and restarted_at > stopped_at").select(
         "machine_id", "stop_id", "stopped_at", "restarted_at", F.to_date("stopped_at").alias("_day")
-    )
+    ).where("_day is not null")  # always so; the join asks for it, and with it on both sides the log is shuffled once
     in_day = Window.partitionBy(*keys).orderBy("stopped_at")
-    ended = F.greatest(
-        "_ended", F.max("restarted_at").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    stops = stops.join(_before_the_day(stops, "restarted_at", "_ended"), keys).withColumn("_ended", ended)
-    opens = F.col("_ended").isNull() | (F.col("stopped_at") > F.col("_ended"))
-    stops = stops.withColumn("_opened", F.when(opens, F.col("stopped_at")))
-    start = F.coalesce(F.max("_opened").over(in_day), "_still_open")
+    stops = stops.withColumn("_before", F.max("restarted_at").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.col("_before").isNull() | (F.col("stopped_at") > F.col("_before"))
+    # The latest start of a standstill as far as the stops of the day tell.
+    stops = stops.withColumn("_start", F.max(F.when(opens, F.col("stopped_at"))).over(in_day))
+
+    earlier = Window.partitionBy("machine_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    after_the_night = lambda start: F.col("_ended").isNull() | (F.col(start) > F.col("_ended"))
+    days = stops.groupBy(*keys).agg(F.max("restarted_at").alias("_ended"), F.max("_start").alias("_last"))
+    days = days.withColumn("_ended", F.max("_ended").over(earlier))
+    days = days.select(*keys, "_ended", F.max(F.when(after_the_night("_last"), F.col("_last"))).over(earlier).alias("_still_open"))
+
+    opened = opens & after_the_night("stopped_at")
+    start = F.when(after_the_night("_start"), F.col("_start")).otherwise(F.col("_still_open"))
     return (
-        stops.join(_before_the_day(stops, "_opened", "_still_open"), keys)
-        .withColumn("_start", start)
-        .groupBy("machine_id", F.col("_start").alias("stopped_at"))
+        stops.join(days, keys)
+        .select("machine_id", "stop_id", "restarted_at", start.alias("stopped_at"), F.when(opened, F.greatest("_ended", "_before")).alias("_previous"))
+        .groupBy("machine_id", "stopped_at")
         .agg(
             F.max("restarted_at").alias("restarted_at"),
             F.count_distinct("stop_id").alias("stops"),
-            F.max(F.when(F.col("_opened").isNotNull(), F.col("_ended"))).alias("previous_restart"),
+            F.max("_previous").alias("previous_restart"),
         )
     )
 

@@ -108,6 +108,13 @@ def test_stops_over_midnight(spark):
     ]
 
 
+def test_stops_meet_one_row_per_day(spark):
+    """Both things that a day has to know of earlier days come in one join, and the log is shuffled and sorted once for it."""
+    timeline = standstills.merge_stops(read_raw(spark, sf_dir("odd"), "stop_log")).select("machine_id", "stopped_at", "restarted_at", "previous_restart")
+    plan = timeline._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_empty_log(spark):
     empty = spark.createDataFrame([], STOP_LOG)
     assert standstills.stop_timeline(empty).count() == 0
