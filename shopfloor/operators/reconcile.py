@@ -24,7 +24,8 @@ def reconcile_stops(events: DataFrame, log: DataFrame) -> DataFrame:
     """Every stop on which the downtime events and the controllers' log disagree, with its ``issues``.
 
     The rows of both sources are stacked and grouped by event id, so a stop that one source
-    repeats or corrects is still one group. Two sources agree on a machine, reason or time when some
+    repeats or corrects is still one group. As ids hardly repeat, plain rows are moved and
+    gathered only then. Two sources agree on a machine, reason or time when some
     event row and some log row of the stop do; repeated rows change nothing.
     """
     minutes = cal.micros_between(F.col("stopped_at"), F.col("restarted_at"))
@@ -34,7 +35,7 @@ def reconcile_stops(events: DataFrame, log: DataFrame) -> DataFrame:
         log.where("stop_id >= 0").select(_event_id(F.col("stop_id")).alias("event_id"), F.lit(False).alias("event"), some("machine_id").alias("machine"), some("reason_id").alias("reason"), minutes.alias("micros")),
     )
     of = lambda c, event: F.collect_set(F.when(F.col("event") == event, F.col(c)))
-    stops = sides[0].unionByName(sides[1]).groupBy("event_id").agg(
+    stops = sides[0].unionByName(sides[1]).repartition("event_id").groupBy("event_id").agg(
         F.bool_or("event").alias("has_event"), F.bool_or(~F.col("event")).alias("has_log"),
         *(F.arrays_overlap(of(c, True), of(c, False)).alias(f"same_{c}") for c in ("machine", "reason", "micros")),
         F.max(F.when(F.col("event"), F.col("micros"))).alias("event_micros"), F.max(F.when(~F.col("event"), F.col("micros"))).alias("log_micros"),

@@ -9,9 +9,10 @@ from functools import lru_cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor import queries as Q
-from shopfloor.operators import levels
+from shopfloor.operators import levels, reconcile
 from shopfloor.plans import summaries
 from shopfloor.sources.raw import read_raw
 from shopfloor.sources.workspace import fresh_folder
@@ -147,3 +148,8 @@ def test_level_shifts(spark):
     assert (a.change, a.to_date, b.from_date) == (None, start + timedelta(98), start + timedelta(100))
     assert b.change == pytest.approx(series["two"][50:90].mean() - series["two"][:50].mean())
     assert levels.level_shifts(daily.limit(0)).count() == 0
+
+
+def test_stops_move_as_plain_rows(spark):
+    plan = reconcile.reconcile_stops(read_raw(spark, sf_dir(ODD), "downtime_events"), read_raw(spark, sf_dir(ODD), "stop_log"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and plan.rindex("collect_set") < plan.index("Exchange")
