@@ -52,11 +52,11 @@ def reconcile_stops(events: DataFrame, log: DataFrame) -> DataFrame:
     ).where(F.size("issues") > 0)
 
 
-def _shortened(value: Column) -> Column:
-    """The value without up to ``MOST_EDITS`` of its characters, in every way."""
+def _shortened(value: Column, edits: int) -> Column:
+    """The value without up to ``edits`` of its characters, in every way."""
     cut = lambda v: F.transform(F.sequence(F.lit(1), F.length(v)), lambda i: F.concat(F.substring(v, F.lit(1), i - 1), F.substring(v, i + 1, F.length(v))))
     forms = F.array(value)
-    for _ in range(MOST_EDITS):
+    for _ in range(edits):
         forms = F.array_distinct(F.concat(forms, F.flatten(F.transform(F.filter(forms, lambda v: F.length(v) > 0), cut))))
     return forms
 
@@ -67,16 +67,21 @@ def suggest_ids(values: DataFrame, catalogue: DataFrame) -> DataFrame:
     Both tables have ``field`` and ``value``; ``values`` may have more columns, which stay. Adds ``suggestion``
     and ``distance``, NULL when no id is within ``MOST_EDITS`` edits. Two values so close
     become equal when each loses up to as many characters, so they meet in an equality join
-    on what is left; then their distance is computed. Only unknown values are compared.
+    on what is left; then their distance is computed. Only unknown values are compared, and with more
+    edits only those that found nothing with fewer. What is left of a value takes much more room than
+    the value, so the values are dealt out before and the join is never a broadcast.
     """
     known = catalogue.where("value is not null").select("field", "value").distinct()
-    unknown = values.where("value is not null").join(known, ["field", "value"], "left_anti")
-    forms = lambda df, name: df.select("field", F.col("value").alias(name), F.explode(_shortened(F.col("value"))).alias("_form"))
-    pairs = forms(unknown.select("field", "value").distinct(), "value").join(forms(known, "suggestion"), ["field", "_form"])
-    near = pairs.select("field", "value", "suggestion").distinct().withColumn("distance", F.levenshtein("value", "suggestion").cast("long"))
-    near = near.where(F.col("distance") <= MOST_EDITS)
-    least = near.groupBy("field", "value").agg(F.min("distance").alias("distance"))
-    return unknown.join(near.join(least, ["field", "value", "distance"]), ["field", "value"], "left")
+    unknown = values.where("value is not null").join(known, ["field", "value"], "left_anti").checkpoint()
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids, open_values, found = known.repartition(tasks, "value"), unknown.select("field", "value").distinct().repartition(tasks, "value"), []
+    for edits in range(1, MOST_EDITS + 1):
+        forms = lambda df, name: df.select("field", F.col("value").alias(name), F.explode(_shortened(F.col("value"), edits)).alias("_form"))
+        pairs = forms(open_values, "value").hint("merge").join(forms(ids, "suggestion"), ["field", "_form"]).select("field", "value", "suggestion").distinct()
+        near = pairs.where(F.levenshtein("value", "suggestion") == edits).withColumn("distance", F.lit(edits).cast("long")).checkpoint()
+        open_values = open_values.join(near, ["field", "value"], "left_anti")
+        found.append(near)
+    return unknown.join(reduce(DataFrame.unionByName, found), ["field", "value"], "left")
 
 
 def id_values(tables: dict[str, DataFrame], columns: dict[tuple[str, str], str]) -> tuple[DataFrame, DataFrame]:

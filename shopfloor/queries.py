@@ -531,6 +531,7 @@ def reconcile_stops(spark, folder):
 
 def suggest_ids(spark, folder):
     """Unknown ids in the facts, with the catalogue ids that they were probably meant to be."""
+    fresh_folder(spark, "ids")  # the unknown ids are checkpointed under the shared root
     values, known = reconcile.id_values(Tables(spark, folder), ID_CATALOGUES)
     found = reconcile.suggest_ids(values, known)
     return found.select("field.table_name", "field.column_name", "value", "suggestion", "distance", "fact_rows")

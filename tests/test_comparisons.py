@@ -150,6 +150,15 @@ def test_level_shifts(spark):
     assert levels.level_shifts(daily.limit(0)).count() == 0
 
 
+def test_ids_lose_as_many_characters_as_needed(spark):
+    """An id one edit away ends the search; only the others are compared with two characters less."""
+    table = lambda *ids: spark.createDataFrame([("f", i) for i in ids], "field string, value string")
+    got = reconcile.suggest_ids(table("M12", "M55x", "Q9999", "M11"), table("M11", "M13", "M23", "M5")).collect()
+    assert {(r.value, r.suggestion, r.distance) for r in got} == {("M12", "M11", 1), ("M12", "M13", 1), ("M55x", "M5", 2), ("Q9999", None, None)}
+    forms = spark.range(1).select(reconcile._shortened(F.lit("abc"), 1).alias("x")).first().x
+    assert sorted(forms) == ["ab", "abc", "ac", "bc"]
+
+
 def test_stops_move_as_plain_rows(spark):
     plan = reconcile.reconcile_stops(read_raw(spark, sf_dir(ODD), "downtime_events"), read_raw(spark, sf_dir(ODD), "stop_log"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and plan.rindex("collect_set") < plan.index("Exchange")
