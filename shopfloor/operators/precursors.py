@@ -27,22 +27,21 @@ LOOKUP_ROWS = 1_000
 def lead_ups(log: DataFrame, failures: DataFrame, hours: int = HOURS) -> DataFrame:
     """``failures`` with ``steps``: the reasons of the machine's stops in the hours before, in order.
 
-    Stops that begin at the same time are one step; repeated log rows count once. Stops
-    and failures meet by machine and day, so a machine with very many stops is spread out.
+    Stops that begin at the same time are one step; repeated log rows count once. Each stop goes
+    to its own day and those that its hours reach, and a failure looks through the stops of
+    its machine and day. So a machine with very many stops is spread out, and a lead-up is
+    never written or sorted stop by stop.
     """
     span = F.expr(f"interval {hours} hours")
+    reached = F.array(*(F.date_add(F.to_date("stopped_at"), d) for d in range(-(-hours // 24) + 1)))
     stops = log.where("machine_id is not null and reason_id is not null").select(
-        F.col("machine_id").alias("_machine"), F.col("stopped_at").alias("_at"), "reason_id", F.to_date("stopped_at").alias("_day")
-    ).distinct()
-    days = F.sequence(F.to_date(F.col("stopped_at") - span), F.to_date("stopped_at"))
-    near = failures.select("machine_id", "stopped_at", F.explode(days).alias("_on")).join(
-        stops,
-        (F.col("machine_id") == F.col("_machine")) & (F.col("_on") == F.col("_day"))
-        & (F.col("_at") < F.col("stopped_at")) & (F.col("_at") >= F.col("stopped_at") - span),
+        "machine_id", F.explode(reached).alias("_day"), F.col("stopped_at").alias("_at"), "reason_id"
     )
-    steps = near.groupBy("machine_id", "stopped_at", "_at").agg(F.sort_array(F.collect_list("reason_id")).alias("_reasons"))
-    steps = steps.groupBy("machine_id", "stopped_at").agg(F.sort_array(F.collect_list(F.struct("_at", "_reasons")))["_reasons"].alias("steps"))
-    return failures.join(steps, ["machine_id", "stopped_at"], "left").withColumn("steps", F.coalesce("steps", F.array()))
+    times = stops.repartition("machine_id", "_day").groupBy("machine_id", "_day", "_at").agg(F.sort_array(F.collect_set("reason_id")).alias("_reasons"))
+    days = times.groupBy("machine_id", "_day").agg(F.sort_array(F.collect_list(F.struct("_at", "_reasons"))).alias("_stops"))
+    before = F.filter("_stops", lambda s: (s["_at"] < F.col("stopped_at")) & (s["_at"] >= F.col("stopped_at") - span))
+    found = failures.withColumn("_day", F.to_date("stopped_at")).join(days, ["machine_id", "_day"], "left")
+    return found.select(*failures.columns, F.coalesce(before["_reasons"], F.array()).alias("steps"))
 
 
 def frequent_patterns(steps: DataFrame, least: int) -> DataFrame:
@@ -109,14 +108,14 @@ def stops_before_breakdown(
     failures = failure_standstills(log, reasons).select(
         "machine_id", "stopped_at",
         (cal.micros_between(F.col("stopped_at"), F.col("restarted_at")) >= minutes * MICROS_PER_MINUTE).alias("long"),
-    )
-    cases = lead_ups(log, failures, hours).select("long", "steps").checkpoint()
-    sizes = dict(map(tuple, cases.groupBy("long").count().collect()))
+    ).checkpoint()
+    sizes = dict(map(tuple, failures.groupBy("long").count().collect()))
     breakdowns, short = sizes.get(True, 0), sizes.get(False, 0)
     need = max(least, int(np.ceil(round(share * breakdowns, 6))))
-    found = frequent_patterns(cases.where("long"), need).checkpoint()
+    # Mining reads its lead-ups several times; those of the many short failures are read once and never stored.
+    found = frequent_patterns(lead_ups(log, failures.where("long"), hours).select("steps").checkpoint(), need).checkpoint()
     patterns = [tuple(r.pattern) for r in found.select("pattern").collect()]
-    others = count_patterns(cases.where("not long"), patterns)
+    others = count_patterns(lead_ups(log, failures.where("not long"), hours), patterns)
     counted = found.join(others, "pattern", "left").select(
         "pattern", F.col("freq").alias("breakdowns"), F.coalesce("n", F.lit(0)).cast("long").alias("short_failures")
     )

@@ -87,6 +87,17 @@ def test_patterns_of_made_up_steps(spark):
     assert precursors.frequent_patterns(df.limit(0), 1).count() == 0
 
 
+def test_lead_ups_over_midnight(spark):
+    """Stops up to 30 hours before, from any of three days; the join gives a row per failure, not per stop."""
+    rows = [("M1", "2025-03-01 23:00:00", "a"), ("M1", "2025-03-02 12:00:00", "c"), ("M1", "2025-03-02 12:00:00", "b"), ("M1", "2025-03-02 12:00:00", "b"),
+            ("M1", "2025-03-03 04:59:00", "d"), ("M1", "2025-03-03 05:00:00", "e"), ("M1", "2025-03-01 22:59:00", "x"), ("M2", "2025-03-03 04:00:00", "y")]
+    log = spark.createDataFrame(rows, "machine_id string, at string, reason_id string").selectExpr("machine_id", "cast(at as timestamp_ntz) stopped_at", "reason_id")
+    failures = log.where("reason_id in ('e', 'x')").select("machine_id", "stopped_at", "reason_id")
+    got = precursors.lead_ups(log, failures, 30)
+    assert {r.reason_id: r.steps for r in got.collect()} == {"e": [["a"], ["b", "c"], ["d"]], "x": []}
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_without_stops(spark):
     log, reasons = (read_raw(spark, sf_dir("odd"), n).limit(0) for n in ("stop_log", "downtime_reasons"))
     assert precursors.stops_before_breakdown(log, reasons).count() == 0
