@@ -23,20 +23,14 @@ def touched_runs(old_events: DataFrame, batch_events: DataFrame) -> DataFrame:
     )
 
 
-def refresh_run_downtime(
-    run_fact: DataFrame, merged_events: DataFrame, touched: DataFrame, reasons: DataFrame
-) -> DataFrame:
-    """Recompute the downtime totals of the touched runs in the run fact.
+def refresh_run_downtime(runs: DataFrame, events: DataFrame, reasons: DataFrame) -> DataFrame:
+    """``runs``, rows of the run fact, with their downtime totals recomputed.
 
-    Only events of touched runs are aggregated; other fact rows pass unchanged.
+    ``events`` has every event of these runs; events of others change nothing.
     """
-    touched = touched.select(F.col("run_id").alias("_t"))
-    ev = merged_events.join(touched, merged_events["run_id"] == touched["_t"], "left_semi")
-    totals = M.downtime_by_run(ev, reasons)
-    hit = run_fact.join(touched, run_fact["run_id"] == touched["_t"], "left_semi")
-    rest = run_fact.join(touched, run_fact["run_id"] == touched["_t"], "left_anti")
+    totals = M.downtime_by_run(events, reasons)
     dt = ("downtime_min", "planned_downtime_min", "unplanned_downtime_min")
-    updated = hit.drop(*dt).join(totals, "run_id", "left")
+    updated = runs.drop(*dt).join(totals, "run_id", "left")
     for c in dt:
         updated = updated.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
-    return rest.unionByName(updated.select(*run_fact.columns))
+    return updated.select(*runs.columns)

@@ -94,11 +94,11 @@ def _merge_months(
     """Remove the rows whose ``key`` is in ``new_rows`` and add ``new_rows``, month by month.
 
     The touched months are few (bounded by the calendar), so their list is
-    taken to the driver before the table changes.
+    taken to the driver before the table changes. ``new_rows`` are used three times but computed once.
     """
     shared_root(spark)
     target = read_fact(spark, warehouse, name)
-    new_rows = with_month(new_rows.select(*columns(MARTS[name])))
+    new_rows = with_month(new_rows.select(*columns(MARTS[name]))).checkpoint()
     keys = new_rows.select(key).distinct()
     replaced = semi_join(target, keys)
     touched = replaced.select(MONTH).unionByName(new_rows.select(MONTH)).distinct()
@@ -134,11 +134,11 @@ def upsert_events(
     old = read_fact(spark, warehouse, "fct_downtime")
     touched = merge.touched_runs(old, batch_events).checkpoint(eager=True)
     batch = M.fct_downtime(batch_events)
-    kept = semi_join(old.drop(MONTH), batch.select("event_id").distinct(), "left_anti")
+    # Only events of touched runs move on to meet the batch.
+    kept = semi_join(semi_join(old.drop(MONTH), touched), batch.select("event_id").distinct(), "left_anti")
     merged = kept.select(*batch.columns).unionByName(batch)
-    runs = read_fact(spark, warehouse, "fct_production")
-    hit = runs.join(touched, "run_id", "left_semi").drop(MONTH)
-    refreshed = merge.refresh_run_downtime(hit, merged, touched, reasons)
+    runs = semi_join(read_fact(spark, warehouse, "fct_production").drop(MONTH), touched)
+    refreshed = merge.refresh_run_downtime(runs, merged, reasons)
     _merge_months(spark, warehouse, "fct_production", refreshed, "run_id")
     _merge_months(spark, warehouse, "fct_downtime", batch, "event_id")
     return read_fact(spark, warehouse, "fct_downtime").select(*columns(MARTS["fct_downtime"]))

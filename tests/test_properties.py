@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor import queries as Q
 from shopfloor.operators import checks
@@ -138,3 +139,21 @@ def test_scans_read_only_needed_columns(spark):
 def test_fixed_catalogues_are_broadcast(spark):
     plan = _plan(Q.downtime_by_run(spark, sf_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_merged_rows_are_computed_once(spark):
+    """Keys, months and content of a merge come from the same rows."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def key(i):
+        seen.add(1)
+        return f"E{i}"
+
+    rows = spark.range(7).select(
+        F.udf(key, "string")("id").alias("event_id"), F.lit("R1").alias("run_id"), F.lit("M1").alias("machine_id"), F.lit("R201").alias("reason_id"),
+        F.lit("2025-03-04").cast("date").alias("production_date"), F.col("id").alias("duration_min"),
+    )
+    wh = fresh_folder(spark, "merge-once")
+    upserts.write_fact(rows.limit(0), wh, "fct_downtime")
+    upserts._merge_months(spark, wh, "fct_downtime", rows, "event_id")
+    assert seen.value == 7 and upserts.read_fact(spark, wh, "fct_downtime").count() == 7
