@@ -1,8 +1,8 @@
 """Alarms for machines that stand too long, from the controllers' stop and restart signals.
 
-One state per machine remembers since when it stands and how many of its stops are open. A
+The state remembers since when each machine stands and how many of its stops are open. A
 timer on the signals' own clock raises the alarm, so it doesn't wait for the restart.
-The state of a running machine is dropped.
+Running machines are dropped from the state.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ SIGNALS = "machine_id string, at timestamp_ntz, change int"
 #: Signals may come this much out of order.
 DISORDER_MINUTES = 10
 MINUTE = 60_000_000
+#: Machines are followed in so many groups. Each call costs far more than a signal, so a machine has none of its own.
+GROUPS = 512
+STATE = "machines array<string>, since array<long>, ended array<long>, stops array<int>, raised array<boolean>"
 
 
 def _epoch() -> Column:
@@ -36,32 +39,38 @@ def stop_signals(log: DataFrame) -> DataFrame:
 
 
 def _watch(limit: int):
-    """Follows one machine; times are microseconds. Gives the start of each standstill that reaches ``limit``."""
+    """Follows the machines of one group; times are microseconds. Gives the start of each standstill that reaches ``limit``."""
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        since, ended, stops, raised = state.get if state.exists else (-1, -1, 0, False)
+        machines = {m: rest for m, *rest in zip(*state.get)} if state.exists else {}
         now, alarms = state.getCurrentWatermarkMs() * 1000, []
         if not state.hasTimedOut:
             signals = pd.concat(batches).sort_values(["micros", "change"], ascending=[True, False])
-            for at, change in zip(signals["micros"].tolist(), signals["change"].tolist()):
+            for machine, at, change in zip(*(signals[c].tolist() for c in ("machine_id", "micros", "change"))):
+                since, ended, stops, raised = machines.get(machine, (-1, -1, 0, False))
                 if stops and not raised and at >= since + limit:
-                    alarms.append(since)
+                    alarms.append((machine, since))
                     raised = True
                 if change > 0 and not stops and at != ended:  # a stop that begins at the restart goes on with it
                     since, raised = at, False
                 stops += change
-                ended = ended if stops else at
-        if stops and not raised and since + limit <= now:
-            alarms.append(since)
-            raised = True
-        if stops or ended + DISORDER_MINUTES * MINUTE > now:
-            state.update((since, ended, stops, raised))
-            if not (stops and raised):
-                due = since + limit if stops else ended + DISORDER_MINUTES * MINUTE
-                state.setTimeoutTimestamp(max(due, now + 1000) // 1000)
+                machines[machine] = since, ended if stops else at, stops, raised
+        kept, due = [], []
+        for machine, (since, ended, stops, raised) in machines.items():
+            if stops and not raised and since + limit <= now:
+                alarms.append((machine, since))
+                raised = True
+            if stops or ended + DISORDER_MINUTES * MINUTE > now:
+                kept.append((machine, since, ended, stops, raised))
+                if not (stops and raised):
+                    due.append(since + limit if stops else ended + DISORDER_MINUTES * MINUTE)
+        if kept:
+            state.update(tuple(map(list, zip(*kept))))
+            if due:
+                state.setTimeoutTimestamp(max(min(due), now + 1000) // 1000)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame({"machine_id": [key[0]] * len(alarms), "micros": pd.Series(alarms, dtype="int64")})
+        yield pd.DataFrame({"machine_id": [m for m, _ in alarms], "micros": pd.Series([since for _, since in alarms], dtype="int64")})
 
     return run
 
@@ -79,9 +88,9 @@ def standstill_alarms(
     stream = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(signals)
     micros = cal.micros_between(_epoch(), F.col("at"))
     timed = stream.select("machine_id", micros.alias("micros"), "change").withColumn("clock", F.timestamp_micros("micros"))
-    alarms = timed.withWatermark("clock", f"{DISORDER_MINUTES} minutes").groupBy("machine_id").applyInPandasWithState(
-        _watch(minutes * MINUTE), "machine_id string, micros long", "since long, ended long, stops int, raised boolean",
-        "append", GroupStateTimeout.EventTimeTimeout,
+    timed = timed.withColumn("group", F.pmod(F.xxhash64("machine_id"), F.lit(GROUPS)))
+    alarms = timed.withWatermark("clock", f"{DISORDER_MINUTES} minutes").groupBy("group").applyInPandasWithState(
+        _watch(minutes * MINUTE), "machine_id string, micros long", STATE, "append", GroupStateTimeout.EventTimeTimeout,
     )
     at = lambda extra: _epoch() + F.make_dt_interval(secs=((F.col("micros") + extra) / 1_000_000).cast("decimal(18,6)"))
     rows = alarms.select("machine_id", at(0).alias("stopped_at"), at(minutes * MINUTE).alias("alarm_at"))

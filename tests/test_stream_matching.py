@@ -75,3 +75,18 @@ def test_one_alarm_per_long_standstill(spark):
         alarms.standstill_alarms(spark, folder, f"{work}/out", f"{work}/ck", max_files=1, max_batches=batches)
     assert Counter(map(tuple, alarms.read_alarms(spark, f"{work}/out").collect())) == want and len(want) > 5
     assert ("M9", touching, touching + timedelta(hours=2)) in want
+
+
+def test_alarms_of_many_machines(spark, monkeypatch):
+    """Machines share groups of the state, so its calls don't grow with the catalogue; each keeps its own standstill."""
+    monkeypatch.setattr(alarms, "GROUPS", 4)
+    begin = datetime(2026, 3, 2, 6)
+    at = lambda minutes: begin + timedelta(minutes=minutes)
+    stood = {f"M{i}": 100 + i for i in range(60)}  # minutes, M20 is the first to reach two hours
+    signals = [(m, at(i), 1) for i, m in enumerate(stood)] + [(m, at(i + stood[m]), -1) for i, m in enumerate(stood)]
+    signals = sorted(signals + [("end", at(2000), 1)], key=lambda s: s[1])
+    folder, work = feed(spark, signals, alarms.SIGNALS, [70, 100]), fresh_folder(spark, "alarms")
+    done = alarms.standstill_alarms(spark, folder, f"{work}/out", f"{work}/ck", max_files=1)
+    want = Counter((m, at(i), at(i + 120)) for i, m in enumerate(stood) if stood[m] >= 120)
+    assert Counter(map(tuple, alarms.read_alarms(spark, f"{work}/out").collect())) == want
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in done.recentProgress) <= 4
