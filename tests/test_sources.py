@@ -43,6 +43,22 @@ def test_csv_binds_by_header_name_and_keeps_text(spark):
     )
 
 
+def test_csv_plain_dates_are_cast_and_others_fail(spark, capsys):
+    schema = type(RAW["production_runs"])([RAW["production_runs"]["production_date"]])
+
+    def read(value):
+        path = os.path.join(_scratch(), "runs.csv")
+        _write(path, f"run_id,production_date\nR1,{value}\nR2,\n")
+        return C.read_csv(spark, path, schema)
+
+    assert [r[0] for r in read("2024-02-29").collect()] == [dt.date(2024, 2, 29), None]
+    for value in ("2024-2-29", "2024-02-30", "2024-02-2 ", "2024-02-2T", "+024-02-20", "2024-02-29 "):
+        with pytest.raises(Exception):
+            read(value).collect()
+    read("2024-02-29").explain()
+    assert "as date) ELSE" in capsys.readouterr().out
+
+
 def test_csv_malformed_values_fail(spark):
     d = _scratch()
     _write(os.path.join(d, "a.csv"), "event_id,production_date,duration_min\nE1,2024-07,3\n")
